@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions import text as TX
-from trendspark.session import broadcast_if_small
+from trendspark.session import broadcast_if_small, cut_lineage
 
 STOPWORD_BROADCAST_ROWS = 1_000_000
 
@@ -77,6 +77,7 @@ def rank_changes(counts: DataFrame, k: int = 10) -> DataFrame:
     word).  Only the few listed words are ranked this way, so no year's whole
     vocabulary is ever sorted in one task.
     """
+    counts = cut_lineage(counts)
     top = top_k(counts, ["year"], [F.desc("count"), F.asc("word")], k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.partitionBy("year").orderBy(F.desc("count"), F.asc("word"))).cast("int"))
@@ -99,6 +100,7 @@ def rank_changes(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """Top words per year by ``c / T(y) * ln(Y / d(w))``; words of every year never listed."""
+    counts = cut_lineage(counts)
     totals = (counts.groupBy("year").agg(F.sum("count").alias("_total"))
               .withColumn("_years", F.count(F.lit(1)).over(Window.partitionBy())))
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_spread"))
@@ -135,7 +137,7 @@ def pair_counts(tokens: DataFrame, k: int = 10, probe_words: int = 64) -> DataFr
     only words found in ``L`` or more videos of the year can belong to it;
     pairs are then listed among those words alone and counted exactly.
     """
-    vw = tokens.select("year", "video_id", "word").distinct()
+    vw = cut_lineage(tokens.select("year", "video_id", "word").distinct())
     reach = vw.groupBy("year", "word").agg(F.count(F.lit(1)).alias("_reach"))
 
     def pairs_among(words: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ through a small per-piece table:
 4. **Numbering bursts** is one more prefix sum of starts per block.
 
 Shuffles: one to number the records, one to group them by block; the block
-tables are small (one row per ``block_rows`` records).
+tables are small (one row per ``block_rows`` records).  Every frame that is
+read twice (by a per-piece table and by the rows themselves) is written once
+as a reliable checkpoint in the shared checkpoint folder, so the source is
+scanned once and each stage restarts from its own output after a failure.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspark.session import cut_lineage
+
 DEFAULT_CHUNK_OFFSETS = 1 << 20
 DEFAULT_BLOCK_ROWS = 1 << 18
 
@@ -47,16 +52,16 @@ def number_sequence(df: DataFrame, group: Sequence[str], order: Sequence[str],
     example ``offset div 2^20``); it bounds the size of every window.
     """
     group = list(group)
-    framed = df.withColumn("_chunk", chunk)
+    framed = cut_lineage(df.withColumn("_chunk", chunk))
     local = framed.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(*_cols(order))))
     sizes = framed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select(*group, "_chunk",
                          F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
-    return (local.join(bases, [*group, "_chunk"])
-            .withColumn(seq_col, (F.col("_base") + F.col("_local")).cast("long"))
-            .drop("_chunk", "_local", "_base"))
+    return cut_lineage(local.join(bases, [*group, "_chunk"])
+                       .withColumn(seq_col, (F.col("_base") + F.col("_local")).cast("long"))
+                       .drop("_chunk", "_local", "_base"))
 
 
 def with_window_start(seq: DataFrame, group: Sequence[str], n: int, carry: Sequence[str],
@@ -108,10 +113,10 @@ def hysteresis(blocked: DataFrame, group: Sequence[str], gap_col: str, start_gap
     w = Window.partitionBy(*group, "_block").orderBy(seq_col)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
 
-    local = (blocked.withColumn("_forced", forced).withColumn("_flip", flip)
-             .withColumn("_flips", F.sum("_flip").over(upto))
-             .withColumn("_adj", F.col("_forced") - F.col("_flips"))
-             .withColumn("_last_adj", F.last("_adj", ignorenulls=True).over(upto)))
+    local = cut_lineage(blocked.withColumn("_forced", forced).withColumn("_flip", flip)
+                        .withColumn("_flips", F.sum("_flip").over(upto))
+                        .withColumn("_adj", F.col("_forced") - F.col("_flips"))
+                        .withColumn("_last_adj", F.last("_adj", ignorenulls=True).over(upto)))
 
     blocks = local.groupBy(*group, "_block").agg(
         F.sum("_flip").alias("_b_flips"),
@@ -127,11 +132,12 @@ def hysteresis(blocked: DataFrame, group: Sequence[str], gap_col: str, start_gap
 
     state = F.pmod(F.coalesce(F.col("_last_adj") - F.col("_base"), F.col("_carry"), F.lit(0))
                    + F.col("_base") + F.col("_flips"), F.lit(2))
-    stated = (local.join(blocks, [*group, "_block"])
-              .withColumn("_state", state)
-              .withColumn("_prev", F.lag("_state", 1).over(w))
-              .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_start_state")))
-              .withColumn("_start", ((F.col("_state") == 1) & (F.col("_prev") == 0)).cast("int")))
+    stated = cut_lineage(local.join(blocks, [*group, "_block"])
+                         .withColumn("_state", state)
+                         .withColumn("_prev", F.lag("_state", 1).over(w))
+                         .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_start_state")))
+                         .withColumn("_start", ((F.col("_state") == 1) & (F.col("_prev") == 0))
+                                     .cast("int")))
 
     starts = stated.groupBy(*group, "_block").agg(F.sum("_start").alias("_b_starts"))
     starts = starts.select(*group, "_block", F.coalesce(F.sum("_b_starts").over(before), F.lit(0))

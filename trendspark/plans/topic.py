@@ -117,7 +117,7 @@ def burst_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.burst_summaries(B.burst_states(B.record_gaps(seq)))
 
 
-def burst_alert_text(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
+def burst_alert_text(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """Each change rendered as console alert text; ``show`` prints them in offset order."""
     alerts = B.alert_text(detect_keyword_bursts(spark, data_dir)).select(
         "partition", "burst_id", "kind", "alert", "offset")

@@ -120,10 +120,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for APIs that need a plain local path."""
-    if path.startswith("file:"):
-        return path[5:] if not path.startswith("file://") else path[7:]
-    return path
