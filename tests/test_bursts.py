@@ -114,3 +114,66 @@ def test_alert_text(spark):
                          "video_link: https://www.youtube.com/watch?v=v0")
     assert alerts[1] == "END event-id:1\nrate: 2 records in 100800000 ms\n"
     assert R.WATCHED_KEYWORDS[0] == "volcano"
+
+
+def fold_groups(rows, key, n=10, start=6 * H, end=12 * H):
+    """Changes per group of ``rows`` (dicts in sequence order), by the sequential fold."""
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(key(r), []).append(r)
+    out = []
+    for k, rs in groups.items():
+        for b, kind, i, gap, first in fold([r["ms"] for r in rs], n, start, end):
+            out.append((k, b, kind, rs[i]["offset"], gap, None if first is None else rs[first]["video_id"]))
+    return sorted(out)
+
+
+def parsed_rows(spark, data_dir, keywords=None):
+    parsed = R.with_fields(tables.topic_records(spark, data_dir)).where(F.col("reason").isNull())
+    if keywords is not None:
+        parsed = parsed.where(R.TX.contains_any(F.col("value"), keywords))
+    narrow = B.narrow(parsed, keep=["value"]).select(
+        "partition", "offset", F.unix_millis("event_time").alias("ms"), "video_id", "channel_title",
+        "value", "event_time")
+    return [r.asDict() for r in narrow.orderBy("partition", "offset").collect()]
+
+
+def test_per_keyword_and_per_channel_sequences(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    rows = parsed_rows(spark, data_dir)
+    tagged = [dict(r, keyword=k) for r in rows for k in R.WATCHED_KEYWORDS if k in r["value"].lower()]
+    expected = fold_groups(tagged, lambda r: (r["partition"], r["keyword"]))
+    got = topic.detect_bursts_by_keyword(spark, data_dir).collect()
+    assert sorted(((r.partition, r.keyword), r.burst_id, r.kind, r.offset, r.gap_ms, r.video_id)
+                  for r in got) == expected
+    expected = fold_groups(rows, lambda r: (r["partition"], r["channel_title"]))
+    got = topic.detect_bursts_by_channel(spark, data_dir).collect()
+    assert sorted(((r.partition, r.channel_title), r.burst_id, r.kind, r.offset, r.gap_ms, r.video_id)
+                  for r in got) == expected
+
+
+def test_event_order_equals_fold(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    rows = parsed_rows(spark, data_dir, R.WATCHED_KEYWORDS)
+    rows.sort(key=lambda r: (r["event_time"], r["partition"], r["offset"]))
+    expected = [(b, kind, off, gap, vid) for _, b, kind, off, gap, vid in fold_groups(rows, lambda r: 0)]
+    got = topic.detect_bursts_event_order(spark, data_dir, chunks=5).collect()
+    assert sorted((r.burst_id, r.kind, r.offset, r.gap_ms, r.video_id) for r in got) == sorted(expected)
+
+
+def test_state_flags_equal_fold(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    rows = parsed_rows(spark, data_dir, R.WATCHED_KEYWORDS)
+    expected = []
+    in_burst, bursts, times = False, 0, []
+    for i, r in enumerate(rows):
+        times.append(r["ms"])
+        gap = times[i] - times[i - 9] if i >= 9 else None
+        if gap is not None and not in_burst and gap <= 6 * H:
+            in_burst, bursts = True, bursts + 1
+        elif gap is not None and in_burst and gap >= 12 * H:
+            in_burst = False
+        expected.append((r["partition"], r["offset"], gap, in_burst, bursts))
+    assert len({r["partition"] for r in rows}) <= 1
+    got = topic.burst_state_flags(spark, data_dir).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)

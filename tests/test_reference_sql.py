@@ -33,3 +33,13 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     actual = spark_rows(got)
     assert len(actual) == len(expected)
     assert actual == expected
+
+
+LATE_TOPIC_RECORDS_SQL = reference_sql.LATE_TOPIC_RECORDS_SQL
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_records(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    expected = duck_rows(duck_for(data_dir), LATE_TOPIC_RECORDS_SQL)
+    assert spark_rows(topic.late_topic_records(spark, data_dir)) == expected

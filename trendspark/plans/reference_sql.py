@@ -116,6 +116,20 @@ SELECT "partition", "offset", seq_no, timezone('UTC', t) AS event_time,
 FROM seq
 """
 
+LATE_TOPIC_RECORDS_SQL = r"""
+WITH valid AS (
+  SELECT "partition", "offset", timezone('UTC', t) AS event_time
+  FROM (""" + _TOPIC_PARSED + r""") WHERE t IS NOT NULL
+), prior AS (
+  SELECT *, max(event_time) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM valid
+)
+SELECT "partition", "offset", event_time, prior_max,
+       (epoch_us(prior_max) - epoch_us(event_time)) // 1000 AS lateness_ms
+FROM prior WHERE event_time < prior_max
+"""
+
 DUPLICATE_TOPIC_RECORDS_SQL = r"""
 SELECT "partition", min("offset") AS first_offset, value, count(*) AS copies
 FROM topic_records GROUP BY "partition", value HAVING count(*) >= 2
@@ -171,6 +185,7 @@ BY_QUERY = {
     "keyword_filter_records": KEYWORD_FILTER_RECORDS_SQL,
     "record_gaps": RECORD_GAPS_SQL,
     "duplicate_topic_records": DUPLICATE_TOPIC_RECORDS_SQL,
+    "late_topic_records": LATE_TOPIC_RECORDS_SQL,
     "daily_trending_counts": DAILY_TRENDING_COUNTS_SQL,
     "trending_days_per_video": TRENDING_DAYS_PER_VIDEO_SQL,
     "clean_tweet_dump": CLEAN_TWEET_DUMP_SQL,
