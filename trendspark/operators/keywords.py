@@ -141,7 +141,8 @@ def pair_counts(tokens: DataFrame, k: int = 10, probe_words: int = 64) -> DataFr
     reach = vw.groupBy("year", "word").agg(F.count(F.lit(1)).alias("_reach"))
 
     def pairs_among(words: DataFrame) -> DataFrame:
-        kept = vw.join(words.select("year", "word"), ["year", "word"], "left_semi")
+        candidates = broadcast_if_small(words.select("year", "word"), STOPWORD_BROADCAST_ROWS)
+        kept = vw.join(candidates, ["year", "word"], "left_semi")
         per_video = kept.groupBy("year", "video_id").agg(F.array_sort(F.collect_list("word")).alias("_w"))
         exploded = per_video.select(
             "year", "video_id",
