@@ -30,8 +30,9 @@ from trendspark.operators import sequences as SQ
 HOUR_MS = 3_600_000
 DEFAULT_N = 10
 DEFAULT_START_GAP_MS = 6 * HOUR_MS
-# The end gap stays at twelve hours whatever the start gap, as in the
-# original detector; pass ``end_gap_ms=2 * start_gap_ms`` to scale it.
+# The end gap stays at twelve hours whatever the start gap is set to (the
+# detector's established behaviour); pass ``end_gap_ms=2 * start_gap_ms`` to
+# scale it with the start gap.
 DEFAULT_END_GAP_MS = 12 * HOUR_MS
 
 PAYLOAD = ("event_time", "video_id", "title", "channel_title")
