@@ -161,3 +161,11 @@ def test_clean_tsv_roundtrip(spark, data_root, scratch):
     expected = export_columns(clean).select(
         [F.when(F.col(c) != "", F.col(c)).alias(c) for c in clean.columns])
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_summary_keeps_years_of_tied_words(spark):
+    rows = [("2019", f"w{i:04d}") for i in range(300)] + [("2020", "a"), ("2020", "b")]
+    df = spark.createDataFrame(rows, "year string, word string").coalesce(1)
+    got = K.approx_top_words(df, k=10, counters=20).collect()
+    assert {r.year for r in got} == {"2019", "2020"}
+    assert all(r.approx_count <= 1 for r in got)

@@ -173,11 +173,13 @@ def misra_gries(k: int):
     import pandas as pd
 
     def shrink(counts: "pd.Series") -> "pd.Series":
+        # Keep the k largest counters, lowered by the (k+1)-th count.  A
+        # counter lowered to zero stays (its word's true count is at most the
+        # cut), so a year never drops out of its summary.
         if len(counts) <= k:
             return counts
         cut = counts.nlargest(k + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
+        return (counts.nlargest(k) - cut).clip(lower=0)
 
     def summarise(batches):
         summaries: dict[str, pd.Series] = {}
