@@ -38,3 +38,14 @@ def test_run_book_equals_fold_with_ranked_words(spark, data_root, scratch):
     expected = fold_groups(rows, lambda r: r["partition"])
     got = runbook.trending_keyword_bursts(spark, data_dir, out_dir=scratch).collect()
     assert sorted((r.partition, r.burst_id, r.kind, r.offset, r.gap_ms, r.video_id) for r in got) == expected
+
+
+def test_word_bursts_equal_fold_per_word(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    words = sorted({r.word for r in keywords.top_keywords_by_year(spark, data_dir).collect()})
+    rows = parsed_rows(spark, data_dir, words)
+    tagged = [dict(r, keyword=w) for r in rows for w in words if w in r["value"].lower()]
+    expected = fold_groups(tagged, lambda r: (r["partition"], r["keyword"]))
+    got = runbook.trending_word_bursts(spark, data_dir).collect()
+    assert sorted(((r.partition, r.keyword), r.burst_id, r.kind, r.offset, r.gap_ms, r.video_id)
+                  for r in got) == expected

@@ -85,3 +85,23 @@ def trending_keyword_bursts(spark: SparkSession, data_dir: str, k: int = 10,
                            output_path(spark, "watched_records", out_dir))
     seq = B.narrow(R.with_fields(filtered).where(F.col("reason").isNull()))
     return write_table(B.detect_bursts(seq), output_path(spark, "bursts", out_dir))
+
+
+def trending_word_bursts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Bursts per ranked keyword: one sequence per (topic partition, word).
+
+    The words are the distinct words of the yearly top-k ranking, so each
+    trending word gets its own START and END changes instead of sharing one
+    pooled sequence.
+    """
+    prepare(spark)
+    clean = C.clean_videos(tables.snapshots(spark, data_dir))
+    ranking = K.top_words(K.count_words(K.video_tokens(clean, tables.stopwords(spark, data_dir))),
+                          ["year"], k)
+    words = ranking.select("word").distinct().limit(MAX_WATCHED_WORDS + 1).collect()
+    if len(words) > MAX_WATCHED_WORDS:
+        raise ValueError("too many watched words")
+    watched = sorted(r.word for r in words)
+    parsed = R.with_fields(tables.topic_records(spark, data_dir)).where(F.col("reason").isNull())
+    tagged = parsed.withColumn("keyword", F.explode(TX.matched_keywords(F.col("value"), watched)))
+    return B.detect_bursts(B.narrow(tagged, keep=["keyword"]), group=["partition", "keyword"])
