@@ -66,3 +66,31 @@ def test_line_splitting_reader_sees_junk_rows(spark, scratch):
     assert [(r.video_id, r.description, r.comments) for r in quoted] == [("v1", "line one\nline two", " ")]
     raw = IO.read_videos_tsv(spark, f"{scratch}/tsv", quoted=False).collect()
     assert [r.video_id for r in raw] == ["video_id", "v1", 'line two"']
+
+
+def test_line_numbers_across_file_splits(spark, scratch):
+    # Made-up lines for the test: a plain text file read in many small splits.
+    os.makedirs(f"{scratch}/plain")
+    lines = [f"G\tline {i}\t" + "x" * (i % 7) for i in range(3000)]
+    with open(f"{scratch}/plain/geo.tsv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = IO.read_lines(spark, f"{scratch}/plain")
+        got = sorted((r.line_no, r.line) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_dump_files_job(spark, scratch):
+    from trendspark.plans import dumps
+    # Made-up user lines for the test: 21 fields, then a short one.
+    full = ["U"] + [f"u{i}" for i in range(1, 21)]
+    os.makedirs(f"{scratch}/users")
+    write_gz(f"{scratch}/users/users.tsv.gz", ["\t".join(full), "\t".join(full[:5])])
+    kept = dumps.clean_dump_files(spark, f"{scratch}/users", "user", f"{scratch}/out")
+    assert [r.c19 for r in kept.collect()] == ["u19"]
+    rejected = spark.read.parquet(f"{scratch}/out/user_rejected").collect()
+    assert [(r.line_no, r.fields, r.width) for r in rejected] == [(2, 5, 21)]

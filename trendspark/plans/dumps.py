@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendspark.operators import dumps as D
 from trendspark.plans.common import output_path, prepare, write_table
@@ -53,3 +54,19 @@ def dump_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_tweets_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.geo_by_country(D.clean_dump(_lines(spark, data_dir, "geo"), D.GEO))
+
+
+def clean_dump_files(spark: SparkSession, path: str, dump: str, out_dir: str) -> DataFrame:
+    """Cut dump files as they arrive (plain or gzipped text) rather than a lines table.
+
+    Lines get their file name and line number from the files; ``line_id`` is
+    unique within the run.  Kept rows go to ``out_dir/<dump>_clean`` as
+    gzipped TSV and uneven lines to ``out_dir/<dump>_rejected``.
+    """
+    prepare(spark)
+    lines = IO.read_lines(spark, path).withColumn("line_id", F.monotonically_increasing_id())
+    layout = D.LAYOUTS[dump]
+    kept = D.clean_dump(lines, layout)
+    IO.write_gzip_tsv(kept, f"{out_dir.rstrip('/')}/{dump}_clean")
+    write_table(D.rejected_lines(lines, layout), f"{out_dir.rstrip('/')}/{dump}_rejected")
+    return kept

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendspark import schemas
 
@@ -22,14 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``data_dir`` with its declared schema.
+    """Read table ``name`` of ``data_dir`` with its declared (explicit) schema.
 
-    Stored timestamps may be zone-less; they are read as written and cast to
-    instants so that every job sees ``timestamp`` columns.
+    Only the declared columns are read, so a table with extra columns loads
+    the same way and the scan never infers types.
     """
     schema = _SCHEMAS[name]
-    df = spark.read.parquet(table_path(data_dir, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
