@@ -176,6 +176,237 @@ CLEAN_USER_DUMP_SQL = _dump_sql("user_dump", 20, (1, 4, 5, 6, 8, 9, 10, 11, 12,
                                 geo=False)
 CLEAN_GEO_DUMP_SQL = _dump_sql("geo_dump", 34, (1, 2, 3, 28, 29, 31, 32, 33), geo=True)
 
+_SNAPSHOT_COLUMNS = ["video_id", "title", "publishedAt", "channelId", "channelTitle", "categoryId",
+                     "trending_date", "tags", "view_count", "likes", "dislikes", "comment_count",
+                     "thumbnail_link", "comments_disabled", "ratings_disabled", "description",
+                     "country", "loaded_at"]
+
+
+def _best_row_sql(key: list[str], order: str) -> str:
+    rest = ", ".join(f"{c} ASC NULLS FIRST" for c in _SNAPSHOT_COLUMNS if c not in key
+                     and c not in order)
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {order}, {rest}) AS rn
+  FROM trending_snapshots {{where}}
+) WHERE rn = 1
+"""
+
+
+MOST_VIEWED_SNAPSHOT_SQL = _best_row_sql(
+    ["video_id"], "view_count DESC, country ASC, trending_date ASC, loaded_at ASC").format(
+    where="WHERE view_count IS NOT NULL")
+
+LATEST_SNAPSHOT_PER_VIDEO_COUNTRY_SQL = _best_row_sql(
+    ["video_id", "country"], "trending_date DESC, loaded_at DESC").format(where="")
+
+VIDEOS_IN_MANY_COUNTRIES_SQL = r"""
+SELECT video_id, count(DISTINCT country) AS countries, list_sort(list(DISTINCT country)) AS country_list,
+       min(trending_date) AS first_day
+FROM trending_snapshots GROUP BY video_id HAVING count(DISTINCT country) >= 3
+"""
+
+TIME_TO_TREND_SQL = r"""
+SELECT video_id, min(publishedAt) AS published_at, min(trending_date) AS first_trending,
+       (epoch_us(min(trending_date)) - epoch_us(min(publishedAt))) / 3600e6 AS hours_to_trend
+FROM trending_snapshots GROUP BY video_id HAVING min(publishedAt) IS NOT NULL
+"""
+
+VIEW_GROWTH_BETWEEN_SNAPSHOTS_SQL = r"""
+WITH daily AS (
+  SELECT video_id, country, trending_date, max(view_count) AS view_count
+  FROM trending_snapshots WHERE view_count IS NOT NULL GROUP BY ALL
+), lagged AS (
+  SELECT *, lag(trending_date) OVER w AS prev_date, lag(view_count) OVER w AS prev_views
+  FROM daily WINDOW w AS (PARTITION BY video_id, country ORDER BY trending_date)
+)
+SELECT video_id, country, trending_date, view_count, prev_date, prev_views,
+       view_count - prev_views AS views_gained,
+       floor((epoch_us(trending_date) - epoch_us(prev_date)) / 86400e6)::INT AS days_between
+FROM lagged WHERE prev_date IS NOT NULL
+"""
+
+CATEGORY_SHARE_BY_COUNTRY_SQL = r"""
+WITH rows AS (SELECT * FROM trending_snapshots WHERE categoryId IS NOT NULL),
+per AS (SELECT country, categoryId AS category_id, count(DISTINCT video_id) AS videos
+        FROM rows GROUP BY ALL),
+tot AS (SELECT country, count(DISTINCT video_id) AS n FROM rows GROUP BY ALL)
+SELECT country, category_id, videos, videos / n AS share FROM per JOIN tot USING (country)
+"""
+
+CHANNEL_TITLE_HISTORY_SQL = r"""
+WITH pairs AS (
+  SELECT channelId AS channel_id, channelTitle AS channel_title, min(trending_date) AS first_seen,
+         max(trending_date) AS last_seen
+  FROM trending_snapshots WHERE channelId IS NOT NULL AND channelTitle IS NOT NULL GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY first_seen, channel_title)::INT AS version,
+       count(*) OVER (PARTITION BY channel_id) AS titles
+FROM pairs
+"""
+
+REPEATED_SNAPSHOTS_REPORT_SQL = r"""
+WITH k AS (SELECT video_id, country, trending_date, count(*) AS rows FROM trending_snapshots GROUP BY ALL),
+full_rows AS (SELECT DISTINCT * FROM trending_snapshots),
+contents AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM trending_snapshots),
+d1 AS (SELECT video_id, country, trending_date, count(*) AS distinct_rows FROM full_rows GROUP BY ALL),
+d2 AS (SELECT video_id, country, trending_date, count(*) AS distinct_contents FROM contents GROUP BY ALL)
+SELECT video_id, country, trending_date, rows, distinct_rows, distinct_contents
+FROM k JOIN d1 USING (video_id, country, trending_date) JOIN d2 USING (video_id, country, trending_date)
+WHERE rows >= 2
+"""
+
+LATE_SNAPSHOTS_REPORT_SQL = r"""
+SELECT country, count(*) AS rows,
+       count(*) FILTER (WHERE loaded_at - trending_date > INTERVAL 24 HOUR) AS late_rows,
+       max((epoch_us(loaded_at) - epoch_us(trending_date)) / 3600e6) AS max_lateness_hours
+FROM trending_snapshots GROUP BY country
+"""
+
+SNAPSHOT_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, count(*) AS total_rows "
+    f"FROM trending_snapshots"
+    for c, t in zip(_SNAPSHOT_COLUMNS,
+                    ["string", "string", "timestamp", "string", "string", "bigint", "timestamp",
+                     "string", "bigint", "bigint", "bigint", "bigint", "string", "boolean",
+                     "boolean", "string", "string", "timestamp"]))
+
+DISTINCT_VIDEO_COUNTS_SQL = r"""
+SELECT (SELECT count(*) FROM trending_snapshots) AS raw_rows,
+       (SELECT count(DISTINCT video_id) FROM trending_snapshots) AS raw_videos,
+       (SELECT count(*) FROM (""" + CLEAN_TRENDING_VIDEOS_SQL + r""")) AS clean_videos
+"""
+
+ENGAGEMENT_RATES_SQL = r"""
+SELECT video_id, view_count,
+       CASE WHEN view_count <> 0 THEN likes / view_count END AS like_rate,
+       CASE WHEN view_count <> 0 THEN dislikes / view_count END AS dislike_rate,
+       CASE WHEN view_count <> 0 THEN comment_count / view_count END AS comment_rate
+FROM (""" + CLEAN_TRENDING_VIDEOS_SQL + r""")
+"""
+
+TOP_CHANNELS_BY_YEAR_SQL = r"""
+SELECT year, channel_id, videos, views FROM (
+  SELECT strftime(published_at, '%Y') AS year, channel_id, count(*) AS videos, sum(view_count) AS views
+  FROM (""" + CLEAN_TRENDING_VIDEOS_SQL + r""") GROUP BY ALL
+) QUALIFY row_number() OVER (PARTITION BY year ORDER BY videos DESC, views DESC, channel_id) <= 10
+"""
+
+_COMPLETE_BEST = r"""
+WITH filled AS (
+  SELECT * REPLACE (coalesce(description, ' ') AS description) FROM trending_snapshots
+), complete AS (
+  SELECT * FROM filled WHERE NOT (""" + " OR ".join(
+    f"{c} IS NULL" for c in _SNAPSHOT_COLUMNS) + r""")
+), best AS (
+  SELECT * FROM complete QUALIFY row_number() OVER (
+    PARTITION BY video_id
+    ORDER BY view_count DESC, country, trending_date, loaded_at, title, publishedAt, channelId,
+             channelTitle, categoryId, tags, likes, dislikes, comment_count, thumbnail_link,
+             comments_disabled, ratings_disabled, description) = 1
+), verdict AS (
+  SELECT video_id, NOT comments_disabled AND NOT ratings_disabled AS enabled,
+         regexp_matches(regexp_replace(title, '[^\x20-\x7E\t\n]', '', 'g'), '[A-Za-z]')
+         AND regexp_matches(regexp_replace(channelTitle, '[^\x20-\x7E\t\n]', '', 'g'), '[A-Za-z]')
+           AS has_letter
+  FROM best
+)
+"""
+
+CLEANING_FUNNEL_SQL = _COMPLETE_BEST + r"""
+SELECT * FROM (VALUES
+  (0, 'input', (SELECT count(*) FROM trending_snapshots),
+               (SELECT count(DISTINCT video_id) FROM trending_snapshots)),
+  (1, 'fill_description', (SELECT count(*) FROM filled), (SELECT count(DISTINCT video_id) FROM filled)),
+  (2, 'drop_incomplete', (SELECT count(*) FROM complete), (SELECT count(DISTINCT video_id) FROM complete)),
+  (3, 'most_viewed', (SELECT count(*) FROM verdict), (SELECT count(*) FROM verdict)),
+  (4, 'engagement_enabled', (SELECT count(*) FROM verdict WHERE enabled),
+                            (SELECT count(*) FROM verdict WHERE enabled)),
+  (5, 'printable_text', (SELECT count(*) FROM verdict WHERE enabled),
+                        (SELECT count(*) FROM verdict WHERE enabled)),
+  (6, 'has_letter', (SELECT count(*) FROM verdict WHERE enabled AND has_letter),
+                    (SELECT count(*) FROM verdict WHERE enabled AND has_letter))
+) AS t(step_no, step, rows, videos)
+"""
+
+DROPPED_VIDEOS_REPORT_SQL = _COMPLETE_BEST + r"""
+SELECT v.video_id,
+       CASE WHEN b.video_id IS NULL THEN 'incomplete' WHEN NOT b.enabled THEN 'disabled'
+            ELSE 'no_letter' END AS reason
+FROM (SELECT DISTINCT video_id FROM trending_snapshots) v LEFT JOIN verdict b USING (video_id)
+WHERE b.video_id IS NULL OR NOT b.enabled OR NOT b.has_letter
+"""
+
+EXPORT_CLEAN_VIDEOS_TSV_SQL = r"""
+SELECT row_number() OVER (ORDER BY published_at, video_id) - 1 AS row_pos,
+       * REPLACE (strftime(published_at, '%Y-%m-%d %H:%M:%S+0000') AS published_at)
+FROM (""" + CLEAN_TRENDING_VIDEOS_SQL + r""")
+"""
+
+
+def _tokens_sql(text: str, extra: str = "") -> str:
+    return r"""
+WITH clean AS (""" + CLEAN_TRENDING_VIDEOS_SQL + r"""),
+texts AS (SELECT video_id, published_at, strftime(published_at, '%Y') AS year""" + extra + r""",
+                 """ + text + r""" AS text FROM clean),
+words AS (SELECT * EXCLUDE (text), unnest(regexp_extract_all(text, '[^ ",()*]+')) AS word FROM texts)
+SELECT * FROM words
+WHERE regexp_full_match(word, '\p{L}+') AND word NOT IN (SELECT word FROM stopwords WHERE word IS NOT NULL)
+"""
+
+
+_GLUED = ("CASE WHEN title = '' OR description = '' OR tags = '' THEN NULL "
+          "ELSE lower(title || description || tags) END")
+
+TOP_KEYWORDS_BY_YEAR_SPACED_SQL = r"""
+SELECT * FROM (SELECT year, word, count(*) AS count
+FROM (""" + _tokens_sql("lower(title || ' ' || description || ' ' || tags)") + r""") GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY year ORDER BY count DESC, word) <= 10
+"""
+
+TOP_KEYWORDS_BY_MONTH_SQL = r"""
+SELECT * FROM (SELECT strftime(published_at, '%Y-%m') AS month, word, count(*) AS count
+FROM (""" + _tokens_sql(_GLUED) + r""") GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY month ORDER BY count DESC, word) <= 10
+"""
+
+KEYWORD_VIDEO_REACH_BY_YEAR_SQL = r"""
+SELECT * FROM (SELECT year, word, count(DISTINCT video_id) AS videos
+FROM (""" + _tokens_sql(_GLUED) + r""") GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY year ORDER BY videos DESC, word) <= 10
+"""
+
+VIDEO_KEYWORD_TOKENS_SQL = r"""
+SELECT video_id, year, word, count(*) AS occurrences FROM (""" + _tokens_sql(_GLUED) + r""") GROUP BY ALL
+"""
+
+TOP_TAGS_BY_YEAR_SQL = r"""
+WITH best AS (""" + MOST_VIEWED_SNAPSHOT_SQL + r"""),
+tags AS (
+  SELECT DISTINCT video_id, strftime(publishedAt, '%Y') AS year, lower(trim(t, ' ')) AS tag
+  FROM best, unnest(string_split(tags, '|')) AS u(t)
+  WHERE publishedAt IS NOT NULL AND tags IS NOT NULL
+)
+SELECT * FROM (SELECT year, tag, count(*) AS videos FROM tags
+               WHERE tag <> '' AND tag <> '[none]' GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY year ORDER BY videos DESC, tag) <= 10
+"""
+
+KEYWORD_MATCH_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{k}' AS keyword, count(*) AS records, count(DISTINCT key) AS videos "
+    f"FROM topic_records WHERE contains(lower(value), '{k}')"
+    for k in ("volcano", "eclipse", "derby", "blackout", "premiere", "wildfire"))
+
+KEYWORD_FILTER_TITLES_SQL = r"""
+SELECT "partition", "offset", f[1] AS video_id, f[2] AS title, timezone('UTC', t) AS event_time
+FROM (""" + _TOPIC_PARSED + r""")
+WHERE t IS NOT NULL AND (
+      contains(lower(f[2]), 'volcano') OR contains(lower(f[2]), 'eclipse')
+   OR contains(lower(f[2]), 'derby') OR contains(lower(f[2]), 'blackout')
+   OR contains(lower(f[2]), 'premiere') OR contains(lower(f[2]), 'wildfire'))
+"""
+
+
 BY_QUERY = {
     "clean_trending_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "keyword_counts_by_year": KEYWORD_COUNTS_BY_YEAR_SQL,
@@ -191,4 +422,27 @@ BY_QUERY = {
     "clean_tweet_dump": CLEAN_TWEET_DUMP_SQL,
     "clean_user_dump": CLEAN_USER_DUMP_SQL,
     "clean_geo_dump": CLEAN_GEO_DUMP_SQL,
+    "most_viewed_snapshot": MOST_VIEWED_SNAPSHOT_SQL,
+    "latest_snapshot_per_video_country": LATEST_SNAPSHOT_PER_VIDEO_COUNTRY_SQL,
+    "videos_in_many_countries": VIDEOS_IN_MANY_COUNTRIES_SQL,
+    "time_to_trend": TIME_TO_TREND_SQL,
+    "view_growth_between_snapshots": VIEW_GROWTH_BETWEEN_SNAPSHOTS_SQL,
+    "category_share_by_country": CATEGORY_SHARE_BY_COUNTRY_SQL,
+    "channel_title_history": CHANNEL_TITLE_HISTORY_SQL,
+    "repeated_snapshots_report": REPEATED_SNAPSHOTS_REPORT_SQL,
+    "late_snapshots_report": LATE_SNAPSHOTS_REPORT_SQL,
+    "snapshot_profile": SNAPSHOT_PROFILE_SQL,
+    "distinct_video_counts": DISTINCT_VIDEO_COUNTS_SQL,
+    "engagement_rates": ENGAGEMENT_RATES_SQL,
+    "top_channels_by_year": TOP_CHANNELS_BY_YEAR_SQL,
+    "cleaning_funnel": CLEANING_FUNNEL_SQL,
+    "dropped_videos_report": DROPPED_VIDEOS_REPORT_SQL,
+    "export_clean_videos_tsv": EXPORT_CLEAN_VIDEOS_TSV_SQL,
+    "top_keywords_by_year_spaced": TOP_KEYWORDS_BY_YEAR_SPACED_SQL,
+    "top_keywords_by_month": TOP_KEYWORDS_BY_MONTH_SQL,
+    "keyword_video_reach_by_year": KEYWORD_VIDEO_REACH_BY_YEAR_SQL,
+    "video_keyword_tokens": VIDEO_KEYWORD_TOKENS_SQL,
+    "top_tags_by_year": TOP_TAGS_BY_YEAR_SQL,
+    "keyword_match_counts": KEYWORD_MATCH_COUNTS_SQL,
+    "keyword_filter_titles": KEYWORD_FILTER_TITLES_SQL,
 }
