@@ -407,6 +407,85 @@ WHERE t IS NOT NULL AND (
 """
 
 
+def _clean_per_country_sql(where: str) -> str:
+    """The cleaning with each country's rows on their own (``where`` picks rows)."""
+    return (CLEAN_TRENDING_VIDEOS_SQL
+            .replace("FROM trending_snapshots\n), complete", f"FROM trending_snapshots {where}\n), complete")
+            .replace("PARTITION BY video_id\n", "PARTITION BY country, video_id\n")
+            .replace("SELECT video_id,\n         regexp_replace(title", "SELECT country, video_id,\n         regexp_replace(title"))
+
+
+CLEAN_COUNTRY_VIDEOS_SQL = ("SELECT * EXCLUDE (country) FROM ("
+                            + _clean_per_country_sql("WHERE country = 'US'") + ")")
+
+TOP_KEYWORDS_BY_COUNTRY_YEAR_SQL = r"""
+WITH clean AS (""" + _clean_per_country_sql("") + r"""),
+texts AS (SELECT country, strftime(published_at, '%Y') AS year, """ + _GLUED + r""" AS text FROM clean),
+words AS (SELECT country, year, unnest(regexp_extract_all(text, '[^ ",()*]+')) AS word FROM texts),
+counts AS (
+  SELECT country, year, word, count(*) AS count FROM words
+  WHERE regexp_full_match(word, '\p{L}+') AND word NOT IN (SELECT word FROM stopwords WHERE word IS NOT NULL)
+  GROUP BY country, year, word
+)
+SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY country, year ORDER BY count DESC, word) <= 10
+"""
+
+GEO_TWEETS_BY_COUNTRY_SQL = r"""
+SELECT c32 AS country_code, count(*) AS tweets,
+       count(*) FILTER (WHERE c28 <> 'NULL' AND c29 <> 'NULL') AS with_coordinates,
+       count(DISTINCT c3) AS distinct_users
+FROM (""" + CLEAN_GEO_DUMP_SQL + r""") GROUP BY c32
+"""
+
+
+def _rejects_sql(dump: str, table: str, min_fields: int) -> str:
+    return rf"""
+SELECT '{dump}' AS dump, line_id, file_name, line_no, len(f)::INT AS fields, width::INT AS width FROM (
+  SELECT *, CASE WHEN line <> '' AND rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f FROM {table}
+) l LEFT JOIN (
+  SELECT file_name, len(CASE WHEN line <> '' AND rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+                             ELSE string_split(rtrim(line, chr(9)), chr(9)) END) AS width
+  FROM {table} WHERE line_no = 1
+) w USING (file_name)
+WHERE width IS NULL OR len(f) <> width OR len(f) < {min_fields}
+"""
+
+
+DUMP_REJECTED_LINES_SQL = "\nUNION ALL\n".join([
+    _rejects_sql("tweet", "tweet_dump", 14), _rejects_sql("user", "user_dump", 20),
+    _rejects_sql("geo", "geo_dump", 34)])
+
+DUMP_FILE_SUMMARY_SQL = r"""
+WITH lines AS (
+  SELECT 'tweet' AS dump, file_name, count(*) AS lines FROM tweet_dump GROUP BY ALL
+  UNION ALL SELECT 'user', file_name, count(*) FROM user_dump GROUP BY ALL
+  UNION ALL SELECT 'geo', file_name, count(*) FROM geo_dump GROUP BY ALL
+), kept AS (
+  SELECT 'tweet' AS dump, file_name, count(*) AS kept
+  FROM (""" + CLEAN_TWEET_DUMP_SQL + r""") JOIN tweet_dump USING (line_id) GROUP BY ALL
+  UNION ALL SELECT 'user', file_name, count(*)
+  FROM (""" + CLEAN_USER_DUMP_SQL + r""") JOIN user_dump USING (line_id) GROUP BY ALL
+  UNION ALL SELECT 'geo', file_name, count(*)
+  FROM (""" + CLEAN_GEO_DUMP_SQL + r""") JOIN geo_dump USING (line_id) GROUP BY ALL
+), rejected AS (
+  SELECT dump, file_name, count(*) AS rejected, max(width) AS width
+  FROM (""" + DUMP_REJECTED_LINES_SQL + r""") GROUP BY ALL
+), widths AS (
+  SELECT 'tweet' AS dump, file_name, len(string_split(rtrim(line, chr(9)), chr(9)))::INT AS width
+  FROM tweet_dump WHERE line_no = 1
+  UNION ALL SELECT 'user', file_name, len(string_split(rtrim(line, chr(9)), chr(9)))::INT
+  FROM user_dump WHERE line_no = 1
+  UNION ALL SELECT 'geo', file_name, len(string_split(rtrim(line, chr(9)), chr(9)))::INT
+  FROM geo_dump WHERE line_no = 1
+)
+SELECT dump, file_name, w.width, lines, coalesce(kept, 0) AS kept, coalesce(rejected, 0) AS rejected,
+       lines - coalesce(kept, 0) - coalesce(rejected, 0) AS no_location
+FROM lines LEFT JOIN kept USING (dump, file_name) LEFT JOIN rejected USING (dump, file_name)
+     LEFT JOIN widths w USING (dump, file_name)
+"""
+
+
 BY_QUERY = {
     "clean_trending_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "keyword_counts_by_year": KEYWORD_COUNTS_BY_YEAR_SQL,
@@ -445,4 +524,9 @@ BY_QUERY = {
     "top_tags_by_year": TOP_TAGS_BY_YEAR_SQL,
     "keyword_match_counts": KEYWORD_MATCH_COUNTS_SQL,
     "keyword_filter_titles": KEYWORD_FILTER_TITLES_SQL,
+    "clean_country_videos": CLEAN_COUNTRY_VIDEOS_SQL,
+    "top_keywords_by_country_year": TOP_KEYWORDS_BY_COUNTRY_YEAR_SQL,
+    "geo_tweets_by_country": GEO_TWEETS_BY_COUNTRY_SQL,
+    "dump_rejected_lines": DUMP_REJECTED_LINES_SQL,
+    "dump_file_summary": DUMP_FILE_SUMMARY_SQL,
 }
