@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import duck_for, duck_rows, spark_rows
-from trendspark.plans import dumps, keywords, reference_sql, topic, videos
+from trendspark.plans import dumps, keywords, reference_sql, runbook, streams, topic, videos
 
 JOBS = {
     "clean_trending_videos": videos.clean_trending_videos,
@@ -49,6 +49,18 @@ JOBS = {
     "geo_tweets_by_country": dumps.geo_tweets_by_country,
     "dump_rejected_lines": dumps.dump_rejected_lines,
     "dump_file_summary": dumps.dump_file_summary,
+    "topic_records_to_videos": topic.topic_records_to_videos,
+    "stream_keyword_counts": streams.stream_keyword_counts,
+    "stream_hourly_record_counts": streams.stream_hourly_record_counts,
+    "stream_dedup_records": streams.stream_dedup_records,
+    "keyword_rank_changes": keywords.keyword_rank_changes,
+    "distinctive_keywords_by_year": keywords.distinctive_keywords_by_year,
+    "keyword_pairs_by_year": keywords.keyword_pairs_by_year,
+    "publish_clean_videos_to_topic": runbook.publish_clean_videos_to_topic,
+    "stream_keyword_filter": streams.stream_keyword_filter,
+    "stream_parse_records": streams.stream_parse_records,
+    "stream_clean_videos": streams.stream_clean_videos,
+    "upsert_clean_videos": streams.upsert_clean_videos,
 }
 
 

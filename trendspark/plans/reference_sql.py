@@ -486,6 +486,97 @@ FROM lines LEFT JOIN kept USING (dump, file_name) LEFT JOIN rejected USING (dump
 """
 
 
+_KW_ANY = " OR ".join(f"contains(lower(value), '{k}')"
+                      for k in ("volcano", "eclipse", "derby", "blackout", "premiere", "wildfire"))
+
+
+def _instant(x: str) -> str:
+    return (f"CASE WHEN length(substr({x}, 1, 19)) = 19 AND regexp_full_match(substr({x}, 1, 19), "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN timezone('UTC', try_strptime(substr({x}, 1, 19), '%Y-%m-%d %H:%M:%S')) END")
+
+
+def _integer(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN try_cast({x} AS BIGINT) END"
+
+
+TOPIC_RECORDS_TO_VIDEOS_SQL = (
+    'SELECT "partition", "offset", f[1] AS video_id, f[2] AS title, f[3] AS channel_id, '
+    "f[4] AS channel_title, " + _instant("f[5]") + " AS published_at, " + _instant("f[6]")
+    + " AS trending_date, " + ", ".join(f"{_integer(f'f[{i}]')} AS {n}" for i, n in
+                                        ((7, "view_count"), (8, "likes"), (9, "dislikes"),
+                                         (10, "comment_count")))
+    + ", f[11] AS tags, f[12] AS description, f[13] AS comments FROM (" + _TOPIC_PARSED
+    + ") WHERE t IS NOT NULL")
+
+STREAM_KEYWORD_COUNTS_SQL = ("SELECT keyword, records FROM (" + KEYWORD_MATCH_COUNTS_SQL
+                             + ") WHERE records > 0")
+
+STREAM_HOURLY_RECORD_COUNTS_SQL = r"""
+SELECT timezone('UTC', date_trunc('hour', t)) AS window_start,
+       timezone('UTC', date_trunc('hour', t) + INTERVAL 1 HOUR) AS window_end,
+       count(*) AS records, count(*) FILTER (WHERE """ + _KW_ANY + r""") AS matching
+FROM (""" + _TOPIC_PARSED + r""") WHERE t IS NOT NULL GROUP BY date_trunc('hour', t)
+"""
+
+STREAM_DEDUP_RECORDS_SQL = r"""
+SELECT key, value, "partition", "offset", "timestamp" FROM topic_records
+QUALIFY "offset" = min("offset") OVER (PARTITION BY "partition", value)
+"""
+
+KEYWORD_RANK_CHANGES_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY count DESC, word)::INT AS rank
+  FROM (""" + KEYWORD_COUNTS_BY_YEAR_SQL + r""")
+)
+SELECT a.year, a.word, a.count, a.rank, b.rank AS prev_rank
+FROM ranked a LEFT JOIN ranked b
+  ON b.word = a.word AND b.year = lpad(CAST(CAST(a.year AS INT) - 1 AS VARCHAR), 4, '0')
+WHERE a.rank <= 10
+"""
+
+DISTINCTIVE_KEYWORDS_BY_YEAR_SQL = r"""
+WITH counts AS (""" + KEYWORD_COUNTS_BY_YEAR_SQL + r"""),
+totals AS (SELECT year, sum(count) AS total FROM counts GROUP BY year),
+years AS (SELECT count(*) AS years FROM totals),
+spread AS (SELECT word, count(*) AS spread FROM counts GROUP BY word),
+scored AS (
+  SELECT c.year, c.word, c.count, c.count / t.total * ln(y.years / s.spread) AS score
+  FROM counts c JOIN totals t USING (year) JOIN spread s USING (word), years y
+  WHERE s.spread < y.years
+)
+SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY year ORDER BY score DESC, word) <= 10
+"""
+
+KEYWORD_PAIRS_BY_YEAR_SQL = r"""
+WITH vw AS (SELECT DISTINCT year, video_id, word FROM (""" + _tokens_sql(_GLUED) + r""")),
+pairs AS (
+  SELECT a.year, a.word AS word_a, b.word AS word_b, count(*) AS videos
+  FROM vw a JOIN vw b ON a.video_id = b.video_id AND a.word < b.word
+  GROUP BY a.year, a.word, b.word
+)
+SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY year ORDER BY videos DESC, word_a, word_b) <= 10
+"""
+
+PUBLISH_CLEAN_VIDEOS_TO_TOPIC_SQL = r"""
+SELECT row_number() OVER (ORDER BY published_at, video_id) - 1 AS seq, video_id AS key,
+       concat_ws(chr(9), regexp_replace(video_id, '[\t\r\n]', ' ', 'g'),
+                 regexp_replace(title, '[\t\r\n]', ' ', 'g'),
+                 regexp_replace(channel_id, '[\t\r\n]', ' ', 'g'),
+                 regexp_replace(channel_title, '[\t\r\n]', ' ', 'g'),
+                 strftime(published_at, '%Y-%m-%d %H:%M:%S+0000'),
+                 strftime(trending_date, '%Y-%m-%d %H:%M:%S+00:00'),
+                 CAST(view_count AS VARCHAR), CAST(likes AS VARCHAR), CAST(dislikes AS VARCHAR),
+                 CAST(comment_count AS VARCHAR), regexp_replace(tags, '[\t\r\n]', ' ', 'g'),
+                 regexp_replace(description, '[\t\r\n]', ' ', 'g'),
+                 regexp_replace(comments, '[\t\r\n]', ' ', 'g')) AS value,
+       published_at AS event_time
+FROM (""" + CLEAN_TRENDING_VIDEOS_SQL + r""")
+"""
+
+INGEST_SNAPSHOT_CSVS_SQL = "SELECT * EXCLUDE (loaded_at) FROM trending_snapshots"
+
+
 BY_QUERY = {
     "clean_trending_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "keyword_counts_by_year": KEYWORD_COUNTS_BY_YEAR_SQL,
@@ -529,4 +620,16 @@ BY_QUERY = {
     "geo_tweets_by_country": GEO_TWEETS_BY_COUNTRY_SQL,
     "dump_rejected_lines": DUMP_REJECTED_LINES_SQL,
     "dump_file_summary": DUMP_FILE_SUMMARY_SQL,
+    "topic_records_to_videos": TOPIC_RECORDS_TO_VIDEOS_SQL,
+    "stream_keyword_counts": STREAM_KEYWORD_COUNTS_SQL,
+    "stream_hourly_record_counts": STREAM_HOURLY_RECORD_COUNTS_SQL,
+    "stream_dedup_records": STREAM_DEDUP_RECORDS_SQL,
+    "keyword_rank_changes": KEYWORD_RANK_CHANGES_SQL,
+    "distinctive_keywords_by_year": DISTINCTIVE_KEYWORDS_BY_YEAR_SQL,
+    "keyword_pairs_by_year": KEYWORD_PAIRS_BY_YEAR_SQL,
+    "publish_clean_videos_to_topic": PUBLISH_CLEAN_VIDEOS_TO_TOPIC_SQL,
+    "stream_keyword_filter": KEYWORD_FILTER_RECORDS_SQL,
+    "stream_parse_records": PARSE_TOPIC_RECORDS_SQL,
+    "stream_clean_videos": CLEAN_TRENDING_VIDEOS_SQL,
+    "upsert_clean_videos": CLEAN_TRENDING_VIDEOS_SQL,
 }
