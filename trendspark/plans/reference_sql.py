@@ -577,6 +577,122 @@ FROM (""" + CLEAN_TRENDING_VIDEOS_SQL + r""")
 INGEST_SNAPSHOT_CSVS_SQL = "SELECT * EXCLUDE (loaded_at) FROM trending_snapshots"
 
 
+def _walk_sql(records: str, group: list[str], order: str, start_ms: int, end_ms: int,
+              n: int = 10) -> str:
+    """Numbered sequences with gaps and window-start fields, walked one record at a
+    time by a recursive CTE (``walk``): state, burst count and change per record."""
+    part = ", ".join(group)
+    on = " AND ".join(f"s.{g} = w.{g}" for g in group)
+    return rf"""
+WITH RECURSIVE seq AS (
+  SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS seq_no,
+         epoch_us(t) // 1000 AS ms
+  FROM ({records})
+), gaps AS (
+  SELECT *,
+         CASE WHEN seq_no >= {n} THEN ms - lag(ms, {n - 1}) OVER w END AS gap,
+         lag(t, {n - 1}) OVER w AS first_t, lag(f[1], {n - 1}) OVER w AS first_video,
+         lag(f[2], {n - 1}) OVER w AS first_title, lag(f[4], {n - 1}) OVER w AS first_channel
+  FROM seq WINDOW w AS (PARTITION BY {part} ORDER BY seq_no)
+), walk AS (
+  SELECT {part}, seq_no, coalesce(gap <= {start_ms}, false) AS in_burst,
+         CASE WHEN gap <= {start_ms} THEN 1 ELSE 0 END AS bursts,
+         CASE WHEN gap <= {start_ms} THEN 'START' END AS change
+  FROM gaps WHERE seq_no = 1
+  UNION ALL
+  SELECT {", ".join("s." + g for g in group)}, s.seq_no,
+         CASE WHEN NOT w.in_burst AND s.gap <= {start_ms} THEN true
+              WHEN w.in_burst AND s.gap >= {end_ms} THEN false ELSE w.in_burst END,
+         w.bursts + CASE WHEN NOT w.in_burst AND s.gap <= {start_ms} THEN 1 ELSE 0 END,
+         CASE WHEN NOT w.in_burst AND s.gap <= {start_ms} THEN 'START'
+              WHEN w.in_burst AND s.gap >= {end_ms} THEN 'END' END
+  FROM walk w JOIN gaps s ON {on} AND s.seq_no = w.seq_no + 1
+), walked AS (
+  SELECT * FROM walk JOIN gaps USING ({part}, seq_no)
+)
+"""
+
+
+def _changes_sql(walk: str, head: list[str], payload: list[str], n: int = 10) -> str:
+    cols = {"video_id": "first_video", "title": "first_title", "channel_title": "first_channel"}
+    pay = ", ".join(f"CASE WHEN change = 'START' THEN {cols[c]} END AS {c}" for c in payload)
+    extra = "" if '"partition"' in head else ', "partition"'
+    return walk + f"""
+SELECT {", ".join(head)}, bursts AS burst_id, change AS kind{extra},
+       "offset", timezone('UTC', t) AS event_time, gap AS gap_ms, {n} AS n,
+       CASE WHEN change = 'START' THEN timezone('UTC', first_t) END AS start_time, {pay}
+FROM walked WHERE change IS NOT NULL
+"""
+
+
+_WATCHED = "SELECT * FROM (" + _TOPIC_PARSED + ") WHERE t IS NOT NULL AND (" + _KW_ANY + ")"
+_VALID = "SELECT * FROM (" + _TOPIC_PARSED + ") WHERE t IS NOT NULL"
+_H = 3_600_000
+_ALL_PAYLOAD = ["video_id", "title", "channel_title"]
+
+DETECT_KEYWORD_BURSTS_SQL = _changes_sql(
+    _walk_sql(_WATCHED, ['"partition"'], '"offset"', 6 * _H, 12 * _H), ['"partition"'], _ALL_PAYLOAD)
+
+DETECT_BURSTS_SCALED_END_GAP_SQL = _changes_sql(
+    _walk_sql(_WATCHED, ['"partition"'], '"offset"', 3 * _H, 6 * _H), ['"partition"'], _ALL_PAYLOAD)
+
+DETECT_BURSTS_BY_KEYWORD_SQL = _changes_sql(
+    _walk_sql("SELECT * FROM (" + _VALID + "), (VALUES ('volcano'), ('eclipse'), ('derby'), "
+              "('blackout'), ('premiere'), ('wildfire')) AS k(keyword) "
+              "WHERE contains(lower(value), keyword)",
+              ['"partition"', "keyword"], '"offset"', 6 * _H, 12 * _H),
+    ['"partition"', "keyword"], _ALL_PAYLOAD)
+
+DETECT_BURSTS_BY_CHANNEL_SQL = _changes_sql(
+    _walk_sql("SELECT *, f[4] AS channel_title FROM (" + _VALID + ")",
+              ['"partition"', "channel_title"], '"offset"', 6 * _H, 12 * _H),
+    ['"partition"', "channel_title"], ["video_id", "title"])
+
+DETECT_BURSTS_EVENT_ORDER_SQL = (
+    "SELECT * EXCLUDE (g) FROM (" + _changes_sql(
+        _walk_sql("SELECT *, 0 AS g FROM (" + _WATCHED + ")", ["g"], 't, "partition", "offset"',
+                  6 * _H, 12 * _H), ["g"], _ALL_PAYLOAD) + ")")
+
+BURST_STATE_FLAGS_SQL = _walk_sql(_WATCHED, ['"partition"'], '"offset"', 6 * _H, 12 * _H) + r"""
+SELECT "partition", "offset", gap AS gap_ms, in_burst, bursts AS burst_id FROM walked
+"""
+
+BURST_SUMMARIES_SQL = _walk_sql(_WATCHED, ['"partition"'], '"offset"', 6 * _H, 12 * _H) + r"""
+, starts AS (SELECT "partition", bursts, "offset", t, first_t, seq_no FROM walked WHERE change = 'START'),
+ends AS (SELECT "partition", bursts, "offset", t, seq_no FROM walked WHERE change = 'END'),
+last AS (SELECT "partition", max(seq_no) AS last_seq FROM walked GROUP BY "partition")
+SELECT s."partition", s.bursts AS burst_id, s."offset" AS start_offset, timezone('UTC', s.t) AS started_at,
+       timezone('UTC', s.first_t) AS start_time, e."offset" AS end_offset, timezone('UTC', e.t) AS ended_at,
+       coalesce(e.seq_no, l.last_seq) - s.seq_no + 1 AS records, e."offset" IS NULL AS open
+FROM starts s LEFT JOIN ends e USING ("partition", bursts) JOIN last l USING ("partition")
+"""
+
+BURST_ALERT_TEXT_SQL = r"""
+SELECT "partition", burst_id, kind,
+       CASE WHEN kind = 'START' THEN
+         'START event-id:' || burst_id || ': start:' || strftime(start_time, '%a %b %d %H:%M:%S UTC %Y')
+         || chr(10) || 'rate: ' || n || ' records in ' || gap_ms || ' ms'
+         || chr(10) || 'title: ' || title || chr(10) || 'channel_title: ' || channel_title
+         || chr(10) || 'video_link: https://www.youtube.com/watch?v=' || video_id
+       ELSE 'END event-id:' || burst_id || chr(10) || 'rate: ' || n || ' records in ' || gap_ms || ' ms'
+            || chr(10) END AS alert
+FROM (""" + DETECT_KEYWORD_BURSTS_SQL + r""")
+"""
+
+_RANKED_WORDS = "SELECT DISTINCT word FROM (" + TOP_KEYWORDS_BY_YEAR_SQL + ")"
+
+TRENDING_KEYWORD_BURSTS_SQL = _changes_sql(
+    _walk_sql("SELECT * FROM (" + _VALID + ") v WHERE EXISTS (SELECT 1 FROM (" + _RANKED_WORDS
+              + ") r WHERE contains(lower(v.value), r.word))",
+              ['"partition"'], '"offset"', 6 * _H, 12 * _H), ['"partition"'], _ALL_PAYLOAD)
+
+TRENDING_WORD_BURSTS_SQL = _changes_sql(
+    _walk_sql("SELECT v.*, r.word AS keyword FROM (" + _VALID + ") v JOIN (" + _RANKED_WORDS
+              + ") r ON contains(lower(v.value), r.word)",
+              ['"partition"', "keyword"], '"offset"', 6 * _H, 12 * _H),
+    ['"partition"', "keyword"], _ALL_PAYLOAD)
+
+
 BY_QUERY = {
     "clean_trending_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "keyword_counts_by_year": KEYWORD_COUNTS_BY_YEAR_SQL,
@@ -632,4 +748,15 @@ BY_QUERY = {
     "stream_parse_records": PARSE_TOPIC_RECORDS_SQL,
     "stream_clean_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "upsert_clean_videos": CLEAN_TRENDING_VIDEOS_SQL,
+    "detect_keyword_bursts": DETECT_KEYWORD_BURSTS_SQL,
+    "detect_bursts_scaled_end_gap": DETECT_BURSTS_SCALED_END_GAP_SQL,
+    "detect_bursts_by_keyword": DETECT_BURSTS_BY_KEYWORD_SQL,
+    "detect_bursts_by_channel": DETECT_BURSTS_BY_CHANNEL_SQL,
+    "detect_bursts_event_order": DETECT_BURSTS_EVENT_ORDER_SQL,
+    "burst_state_flags": BURST_STATE_FLAGS_SQL,
+    "burst_summaries": BURST_SUMMARIES_SQL,
+    "burst_alert_text": BURST_ALERT_TEXT_SQL,
+    "trending_keyword_bursts": TRENDING_KEYWORD_BURSTS_SQL,
+    "trending_word_bursts": TRENDING_WORD_BURSTS_SQL,
+    "stream_detect_bursts": DETECT_KEYWORD_BURSTS_SQL,
 }
