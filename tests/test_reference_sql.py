@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import duck_for, duck_rows, spark_rows
-from trendspark.plans import dumps, keywords, reference_sql, runbook, streams, topic, videos
+from trendspark.plans import (dumps, keywords, models, reference_sql, runbook, streams, topic,
+                              videos)
 
 JOBS = {
     "clean_trending_videos": videos.clean_trending_videos,
@@ -61,6 +62,8 @@ JOBS = {
     "stream_parse_records": streams.stream_parse_records,
     "stream_clean_videos": streams.stream_clean_videos,
     "upsert_clean_videos": streams.upsert_clean_videos,
+    "clean_tsv_roundtrip": videos.clean_tsv_roundtrip,
+    "tag_cooccurrence_components": models.tag_cooccurrence_components,
     "detect_keyword_bursts": topic.detect_keyword_bursts,
     "detect_bursts_scaled_end_gap": topic.detect_bursts_scaled_end_gap,
     "detect_bursts_by_keyword": topic.detect_bursts_by_keyword,

@@ -693,6 +693,33 @@ TRENDING_WORD_BURSTS_SQL = _changes_sql(
     ['"partition"', "keyword"], _ALL_PAYLOAD)
 
 
+CLEAN_TSV_ROUNDTRIP_SQL = r"""
+SELECT nullif(video_id, '') AS video_id, nullif(title, '') AS title, nullif(channel_id, '') AS channel_id,
+       nullif(channel_title, '') AS channel_title,
+       strftime(published_at, '%Y-%m-%d %H:%M:%S+0000') AS published_at,
+       strftime(trending_date, '%Y-%m-%d %H:%M:%S+00:00') AS trending_date,
+       CAST(view_count AS VARCHAR) AS view_count, CAST(likes AS VARCHAR) AS likes,
+       CAST(dislikes AS VARCHAR) AS dislikes, CAST(comment_count AS VARCHAR) AS comment_count,
+       nullif(tags, '') AS tags, nullif(description, '') AS description, nullif(comments, '') AS comments
+FROM (""" + CLEAN_TRENDING_VIDEOS_SQL + r""")
+"""
+
+TAG_COOCCURRENCE_COMPONENTS_SQL = r"""
+WITH RECURSIVE best AS (""" + MOST_VIEWED_SNAPSHOT_SQL + r"""),
+pieces AS (
+  SELECT DISTINCT video_id, lower(trim(t, ' ')) AS tag
+  FROM best, unnest(string_split(tags, '|')) AS u(t) WHERE tags IS NOT NULL
+), tags AS (SELECT * FROM pieces WHERE tag <> '' AND tag <> '[none]'),
+edges AS (SELECT DISTINCT a.tag AS src, b.tag AS dst FROM tags a JOIN tags b USING (video_id)),
+reach(tag, other) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.tag, e.dst FROM reach r JOIN edges e ON e.src = r.other
+), comp AS (SELECT tag, min(other) AS component FROM reach GROUP BY tag)
+SELECT tag, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""
+
+
 BY_QUERY = {
     "clean_trending_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "keyword_counts_by_year": KEYWORD_COUNTS_BY_YEAR_SQL,
@@ -759,4 +786,6 @@ BY_QUERY = {
     "trending_keyword_bursts": TRENDING_KEYWORD_BURSTS_SQL,
     "trending_word_bursts": TRENDING_WORD_BURSTS_SQL,
     "stream_detect_bursts": DETECT_KEYWORD_BURSTS_SQL,
+    "clean_tsv_roundtrip": CLEAN_TSV_ROUNDTRIP_SQL,
+    "tag_cooccurrence_components": TAG_COOCCURRENCE_COMPONENTS_SQL,
 }
