@@ -169,3 +169,14 @@ def test_summary_keeps_years_of_tied_words(spark):
     got = K.approx_top_words(df, k=10, counters=20).collect()
     assert {r.year for r in got} == {"2019", "2020"}
     assert all(r.approx_count <= 1 for r in got)
+
+
+def test_daily_video_sketches_within_bounds(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        raw = tables.snapshots(spark, f"{data_root}/{folder}")
+        exact = dict(((r.country, r.trending_date), r.videos) for r in SN.daily_counts(raw).collect())
+        approx = SN.approx_daily_videos(raw).collect()
+        assert len(approx) == len(exact)
+        for r in approx:
+            n = exact[(r.country, r.trending_date)]
+            assert abs(r.approx_videos - n) <= 0.05 * n
