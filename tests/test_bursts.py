@@ -177,3 +177,23 @@ def test_state_flags_equal_fold(spark, data_root):
     assert len({r["partition"] for r in rows}) <= 1
     got = topic.burst_state_flags(spark, data_dir).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_small_pieces_on_the_topic_equal_default(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        seq = B.watched_sequence(tables.topic_records(spark, f"{data_root}/{folder}"))
+        default = sorted(tuple(r) for r in B.detect_bursts(seq).collect())
+        pieces = sorted(tuple(r) for r in B.detect_bursts(
+            seq, chunk=B.offset_chunk(97), block_rows=16).collect())
+        assert pieces == default
+        gaps = B.record_gaps(seq, chunk=B.offset_chunk(97), block_rows=16).select(
+            "partition", "offset", "seq_no", "gap_ms")
+        whole = B.record_gaps(seq).select("partition", "offset", "seq_no", "gap_ms")
+        assert sorted(tuple(r) for r in gaps.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_lateness_in_small_chunks_equals_default(spark, data_root):
+    recs = tables.topic_records(spark, f"{data_root}/sf0.01")
+    small = sorted(tuple(r) for r in R.late_records(recs, chunk_offsets=50).collect())
+    assert small == sorted(tuple(r) for r in R.late_records(recs).collect())
+    assert small
