@@ -19,6 +19,7 @@ from trendspark import schemas
 from trendspark.operators import merge as M
 from trendspark.plans.common import output_path, prepare
 from trendspark.sources import tables
+from trendspark.sources.topic import read_topic
 from trendspark.streaming import jobs as J
 from trendspark.streaming.detector import CHANGES_SCHEMA
 
@@ -36,7 +37,17 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream.
+
+    ``data_dir`` is a data folder (its ``topic_records`` table is streamed
+    file by file) or ``kafka:<topic>``, in which case the session's
+    ``trendspark.kafka.bootstrap.servers`` setting names the brokers.
+    """
     prepare(spark)
+    if data_dir.startswith("kafka:"):
+        servers = spark.conf.get("trendspark.kafka.bootstrap.servers")
+        return read_topic(spark, data_dir[len("kafka:"):], fmt="kafka", stream=True,
+                          **{"kafka.bootstrap.servers": servers, "startingOffsets": "earliest"})
     return stream_source(spark, tables.table_path(data_dir, "topic_records"), schemas.TOPIC_RECORD,
                          max_files_per_trigger)
 
