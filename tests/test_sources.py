@@ -94,3 +94,10 @@ def test_dump_files_job(spark, scratch):
     assert [r.c19 for r in kept.collect()] == ["u19"]
     rejected = spark.read.parquet(f"{scratch}/out/user_rejected").collect()
     assert [(r.line_no, r.fields, r.width) for r in rejected] == [(2, 5, 21)]
+
+
+def test_stopwords_read_as_stored(spark, scratch):
+    with open(f"{scratch}/stop.txt", "w", encoding="utf-8") as fh:
+        fh.write("The\n a \ndon't\n\nthe\n")
+    words = [r.word for r in IO.read_stopwords(spark, f"{scratch}/stop.txt").collect()]
+    assert words == ["The", " a ", "don't", "", "the"]

@@ -18,10 +18,6 @@ def parse_leading_datetime(c: Column) -> Column:
                                      F.lit("yyyy-MM-dd HH:mm:ssZ")))
 
 
-def epoch_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def published_text(ts: Column) -> Column:
     """``2021-03-01 10:00:00+0000``: how publication time is written."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ssZ")

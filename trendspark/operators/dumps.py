@@ -89,12 +89,6 @@ def file_summary(lines: DataFrame, layout: DumpLayout) -> DataFrame:
                  F.sum((F.col("outcome") == "no_location").cast("long")).alias("no_location")))
 
 
-def as_tsv_lines(kept: DataFrame) -> DataFrame:
-    """Kept rows as unquoted tab-joined text lines, ready for ``write.text``."""
-    cols = [c for c in kept.columns if c != "line_id"]
-    return kept.select(F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in cols]).alias("value"))
-
-
 def geo_by_country(kept_geo: DataFrame) -> DataFrame:
     return (kept_geo.groupBy(F.col("c32").alias("country_code"))
             .agg(F.count(F.lit(1)).alias("tweets"),

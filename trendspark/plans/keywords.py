@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark import schemas
 from trendspark.functions import text as TX
 from trendspark.operators import cleaning as C
 from trendspark.operators import keywords as K
@@ -26,7 +27,7 @@ def top_keywords_by_year(spark: SparkSession, data_dir: str, k: int = 10,
     ranking = K.top_words(K.count_words(tokens(spark, data_dir)), ["year"], k)
     path = output_path(spark, "keywords", out_dir)
     IO.write_keywords(ranking, path)
-    return spark.read.schema("year string, word string, count bigint").options(sep="\t").csv(path)
+    return spark.read.schema(schemas.KEYWORDS).options(sep="\t").csv(path)
 
 
 def top_keywords_by_year_spaced(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark import schemas
 from trendspark.functions import text as TX
 from trendspark.functions import time as TM
 from trendspark.operators import bursts as B
@@ -74,7 +75,7 @@ def trending_keyword_bursts(spark: SparkSession, data_dir: str, k: int = 10,
     ranking = K.top_words(K.count_words(toks), ["year"], k)
     ranking_path = output_path(spark, "keywords", out_dir)
     IO.write_keywords(ranking, ranking_path)
-    ranked = spark.read.schema("year string, word string, count bigint").options(sep="\t").csv(ranking_path)
+    ranked = spark.read.schema(schemas.KEYWORDS).options(sep="\t").csv(ranking_path)
     words = ranked.select("word").distinct().limit(MAX_WATCHED_WORDS + 1).collect()
     if len(words) > MAX_WATCHED_WORDS:
         raise ValueError("too many watched words")
