@@ -49,3 +49,32 @@ def test_word_bursts_equal_fold_per_word(spark, data_root):
     got = runbook.trending_word_bursts(spark, data_dir).collect()
     assert sorted(((r.partition, r.keyword), r.burst_id, r.kind, r.offset, r.gap_ms, r.video_id)
                   for r in got) == expected
+
+
+def test_line_splitting_ranking_equals_brute_force(spark, data_root, scratch):
+    import glob
+    import re
+    from collections import Counter, defaultdict
+
+    from trendspark.sources import tables
+
+    data_dir = f"{data_root}/odd"
+    got = keywords.top_keywords_legacy_reading(spark, data_dir, out_dir=scratch).collect()
+    stop = {r.word for r in tables.stopwords(spark, data_dir).collect() if r.word is not None}
+    counts: Counter = Counter()
+    for part in sorted(glob.glob(f"{scratch}/clean_videos_legacy/part-*")):
+        with open(part, encoding="utf-8", newline="") as fh:
+            for line in fh.read().split("\n")[:-1]:
+                f = [x if x != "" else None for x in line.split("\t")]
+                f += [None] * (13 - len(f))
+                year = f[4][:4] if f[4] is not None else None
+                if None in (f[1], f[11], f[10]):
+                    continue
+                for word in re.findall(r'[^ ",()*]+', (f[1] + f[11] + f[10]).lower()):
+                    if word.isalpha() and word not in stop:
+                        counts[(year, word)] += 1
+    per = defaultdict(list)
+    for (year, word), c in counts.items():
+        per[year].append((-c, word))
+    expected = sorted(((y or ""), w, -c) for y, lst in per.items() for c, w in sorted(lst)[:10])
+    assert sorted(((r.year or ""), r.word, r["count"]) for r in got) == expected
