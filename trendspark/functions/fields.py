@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TRAILING_TABS = r"\t+\z"
 # Characters U+0000 to U+0020 at either end of a field.
 EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
@@ -15,7 +14,7 @@ def split_fields(line: Column) -> Column:
 
     A line made only of tabs has no fields at all.
     """
-    stripped = F.regexp_replace(line, TRAILING_TABS, "")
+    stripped = F.rtrim(line, F.lit("\t"))
     return (F.when((stripped == "") & (line != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, "\t", -1)))
 

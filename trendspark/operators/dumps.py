@@ -51,11 +51,14 @@ def classify(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     ``outcome`` is ``kept``, ``rejected`` or ``no_location``.
     """
     widths = broadcast_if_small(file_widths(lines), 1_000_000)
-    split = lines.withColumn("_f", FF.split_fields(F.col("line"))).withColumn("fields", F.size("_f"))
+    # One-row generators compute the split and the trimmed fields once per
+    # line; the outcome filter cannot be pushed below them and re-evaluate them.
+    split = lines.select("*", F.inline(F.array(F.struct(FF.split_fields(F.col("line")).alias("_f")))))
+    split = split.withColumn("fields", F.size("_f"))
     joined = split.join(widths, "file_name", "left")
     even = (F.col("fields") == F.col("width")) & (F.col("fields") >= layout.min_fields)
     projected = [FF.trim_field(FF.field(F.col("_f"), i)).alias(f"c{i}") for i in layout.columns]
-    out = joined.select("*", *projected)
+    out = joined.select("*", F.inline(F.array(F.struct(*projected))))
     nulls = sum((F.col(f"c{i}") == "NULL").cast("int") for i in layout.columns)
     if layout.drop_no_location:
         outcome = (F.when(~F.coalesce(even, F.lit(False)), F.lit("rejected"))

@@ -33,8 +33,12 @@ def with_fields(records: DataFrame, value: str = "value") -> DataFrame:
     ``reason`` is null for valid records, else ``too_few_fields`` or
     ``bad_time``.
     """
-    fields = FF.split_fields(F.col(value))
-    parsed = records.withColumn("_fields", fields).withColumn("field_count", F.size("_fields"))
+    # The split is produced by a one-row generator: a filter on the results
+    # cannot be pushed below it, so each line is split and parsed once
+    # instead of once per reference.
+    parsed = records.select(
+        "*", F.inline(F.array(F.struct(FF.split_fields(F.col(value)).alias("_fields")))))
+    parsed = parsed.withColumn("field_count", F.size("_fields"))
     t = parse_leading_datetime(FF.field(F.col("_fields"), 4))
     return (parsed.withColumn("event_time", F.when(F.col("field_count") >= MIN_FIELDS, t))
             .withColumn("reason",
