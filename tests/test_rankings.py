@@ -180,3 +180,12 @@ def test_daily_video_sketches_within_bounds(spark, data_root):
         for r in approx:
             n = exact[(r.country, r.trending_date)]
             assert abs(r.approx_videos - n) <= 0.05 * n
+
+
+def test_components_of_a_long_chain(spark):
+    names = [f"t{i:03d}" for i in range(300)]
+    pairs = [(a, b) for a, b in zip(names, names[1:])] + [("x1", "x2")]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src string, dst string")
+    got = dict((r.tag, r.component) for r in G.components(edges, max_rounds=30).collect())
+    assert all(got[n] == "t000" for n in names)
+    assert got["x1"] == got["x2"] == "x1"

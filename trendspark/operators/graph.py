@@ -5,9 +5,10 @@ of a video's tags would grow with the square of its tag count, so each
 video instead links every one of its tags to its smallest tag: a star with
 the same connectivity.  Components are then found by min-label propagation
 to a fixed point: each tag repeatedly takes the smallest label among itself
-and its neighbours, and labels stop changing after about as many rounds as
-the graph's diameter.  Every round is one join and one aggregate; the label
-table is checkpointed each round so the lineage stays short.
+and its neighbours and then its label's label, and labels stop changing
+after a number of rounds that grows with the logarithm of the diameter.
+Every round is two joins and one aggregate; the label table is checkpointed
+each round so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -33,21 +34,32 @@ def tag_edges(videos: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(tag, component)``: the smallest tag of each tag's component."""
+    """``(tag, component)``: the smallest tag of each tag's component.
+
+    Each round takes the smallest label among a tag and its neighbours, then
+    jumps: a tag takes its label's own label.  Labels are always tags of the
+    same component and only decrease, so the fixed point is the component's
+    smallest tag; jumping makes the number of rounds grow with the logarithm
+    of the component's diameter rather than the diameter itself.
+    """
     labels = cut_lineage(edges.groupBy(F.col("src").alias("tag"))
                          .agg(F.least(F.min("dst"), F.col("tag")).alias("label")))
     for _ in range(max_rounds):
         spread = (edges.join(labels.withColumnRenamed("tag", "src"), "src")
                   .groupBy(F.col("dst").alias("tag")).agg(F.min("label").alias("_in")))
-        updated = (labels.join(spread, "tag", "left")
+        stepped = (labels.join(spread, "tag", "left")
                    .select("tag", F.least("label", F.coalesce("_in", "label")).alias("label"),
-                           (F.coalesce("_in", "label") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
+                           F.col("label").alias("_old")))
+        hops = stepped.select(F.col("tag").alias("label"), F.col("label").alias("_next"))
+        jumped = (stepped.join(hops, "label", "left")
+                  .select("tag", F.least("label", F.coalesce("_next", "label")).alias("label"),
+                          "_old"))
+        updated = cut_lineage(jumped.withColumn("_changed", F.col("label") < F.col("_old")))
         changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+        labels = updated.drop("_changed", "_old")
         if not changed:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"tag components did not settle within {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
