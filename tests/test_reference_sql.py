@@ -62,6 +62,7 @@ JOBS = {
     "stream_parse_records": streams.stream_parse_records,
     "stream_clean_videos": streams.stream_clean_videos,
     "upsert_clean_videos": streams.upsert_clean_videos,
+    "channel_daily_views": videos.channel_daily_views,
     "clean_tsv_roundtrip": videos.clean_tsv_roundtrip,
     "tag_cooccurrence_components": models.tag_cooccurrence_components,
     "detect_keyword_bursts": topic.detect_keyword_bursts,

@@ -103,8 +103,8 @@ def repeated_snapshots(raw: DataFrame) -> DataFrame:
     cols = [f.name for f in SNAPSHOTS.fields]
     content = [c for c in cols if c != "loaded_at"]
     key = ["video_id", "country", "trending_date"]
-    # Distinct over whole rows, nulls equal: hash each row once, then count
-    # distinct structs per key (nulls inside structs compare equal).
+    # Distinct whole rows per key: count distinct row structs, inside which
+    # null fields compare equal.
     return (raw.groupBy(*key)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
@@ -159,3 +159,19 @@ def view_percentiles(best: DataFrame, accuracy: int = 10_000) -> DataFrame:
                  F.percentile_approx("view_count", [0.5, 0.9, 0.99], accuracy).alias("_p"))
             .select("category_id", "videos", F.col("_p")[0].alias("p50"),
                     F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99")))
+
+
+def channel_daily_views(raw: DataFrame) -> DataFrame:
+    """Per channel and trending day: videos, their summed views and the peak.
+
+    A video's views on a day are its greatest count that day over all
+    countries, so copies and several countries never count twice.  Two
+    grouped aggregates, both with a partial step before their shuffle, so a
+    channel holding a large share of the rows never lands whole in one task.
+    """
+    per_video = (raw.where(F.col("channelId").isNotNull() & F.col("view_count").isNotNull())
+                 .groupBy(F.col("channelId").alias("channel_id"), "trending_date", "video_id")
+                 .agg(F.max("view_count").alias("_views")))
+    return (per_video.groupBy("channel_id", "trending_date")
+            .agg(F.count(F.lit(1)).alias("videos"), F.sum("_views").alias("views"),
+                 F.max("_views").alias("peak_views")))

@@ -720,6 +720,17 @@ SELECT tag, component, count(*) OVER (PARTITION BY component) AS component_size
 """
 
 
+CHANNEL_DAILY_VIEWS_SQL = r"""
+WITH per_video AS (
+  SELECT channelId AS channel_id, trending_date, video_id, max(view_count) AS v
+  FROM trending_snapshots WHERE channelId IS NOT NULL AND view_count IS NOT NULL
+  GROUP BY channelId, trending_date, video_id
+)
+SELECT channel_id, trending_date, count(*) AS videos, sum(v)::BIGINT AS views, max(v) AS peak_views
+FROM per_video GROUP BY channel_id, trending_date
+"""
+
+
 BY_QUERY = {
     "clean_trending_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "keyword_counts_by_year": KEYWORD_COUNTS_BY_YEAR_SQL,
@@ -788,4 +799,5 @@ BY_QUERY = {
     "stream_detect_bursts": DETECT_KEYWORD_BURSTS_SQL,
     "clean_tsv_roundtrip": CLEAN_TSV_ROUNDTRIP_SQL,
     "tag_cooccurrence_components": TAG_COOCCURRENCE_COMPONENTS_SQL,
+    "channel_daily_views": CHANNEL_DAILY_VIEWS_SQL,
 }

@@ -176,3 +176,9 @@ def approx_distinct_videos_per_country_day(spark: SparkSession, data_dir: str) -
 def approx_view_percentiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return SN.view_percentiles(SN.most_viewed_snapshot(tables.snapshots(spark, data_dir)))
+
+
+def channel_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and trending day: trending videos, their views and the peak."""
+    prepare(spark)
+    return SN.channel_daily_views(tables.snapshots(spark, data_dir))
