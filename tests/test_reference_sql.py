@@ -63,6 +63,7 @@ JOBS = {
     "stream_clean_videos": streams.stream_clean_videos,
     "upsert_clean_videos": streams.upsert_clean_videos,
     "channel_daily_views": videos.channel_daily_views,
+    "video_lifecycle": videos.video_lifecycle,
     "clean_tsv_roundtrip": videos.clean_tsv_roundtrip,
     "tag_cooccurrence_components": models.tag_cooccurrence_components,
     "detect_keyword_bursts": topic.detect_keyword_bursts,

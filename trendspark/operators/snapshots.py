@@ -175,3 +175,24 @@ def channel_daily_views(raw: DataFrame) -> DataFrame:
     return (per_video.groupBy("channel_id", "trending_date")
             .agg(F.count(F.lit(1)).alias("videos"), F.sum("_views").alias("views"),
                  F.max("_views").alias("peak_views")))
+
+
+def video_lifecycle(raw: DataFrame) -> DataFrame:
+    """Per video: first and last trending day anywhere, the countries in the
+    order it reached them, and the days from its first country to its last.
+
+    The per-country first days are one grouped aggregate; the per-video list
+    holds one entry per country, so it is bounded by the number of countries.
+    """
+    per_country = raw.groupBy("video_id", "country").agg(
+        F.min("trending_date").alias("_first"), F.max("trending_date").alias("_last"))
+    per_video = per_country.groupBy("video_id").agg(
+        F.min("_first").alias("first_day"), F.max("_last").alias("last_day"),
+        F.max("_first").alias("_latest_entry"),
+        F.count(F.lit(1)).alias("countries"),
+        F.array_sort(F.collect_list(F.struct("_first", "country"))).alias("_entries"))
+    return per_video.select(
+        "video_id", "first_day", "last_day", "countries",
+        F.transform("_entries", lambda e: e["country"]).alias("country_order"),
+        F.floor((F.unix_micros("_latest_entry") - F.unix_micros("first_day")) / (86400 * 1_000_000))
+        .cast("int").alias("spread_days"))

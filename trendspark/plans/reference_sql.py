@@ -731,6 +731,18 @@ FROM per_video GROUP BY channel_id, trending_date
 """
 
 
+VIDEO_LIFECYCLE_SQL = r"""
+WITH per_country AS (
+  SELECT video_id, country, min(trending_date) AS first_c, max(trending_date) AS last_c
+  FROM trending_snapshots GROUP BY video_id, country
+)
+SELECT video_id, min(first_c) AS first_day, max(last_c) AS last_day, count(*) AS countries,
+       list(country ORDER BY first_c, country) AS country_order,
+       floor((epoch_us(max(first_c)) - epoch_us(min(first_c))) / 86400e6)::INT AS spread_days
+FROM per_country GROUP BY video_id
+"""
+
+
 BY_QUERY = {
     "clean_trending_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "keyword_counts_by_year": KEYWORD_COUNTS_BY_YEAR_SQL,
@@ -800,4 +812,5 @@ BY_QUERY = {
     "clean_tsv_roundtrip": CLEAN_TSV_ROUNDTRIP_SQL,
     "tag_cooccurrence_components": TAG_COOCCURRENCE_COMPONENTS_SQL,
     "channel_daily_views": CHANNEL_DAILY_VIEWS_SQL,
+    "video_lifecycle": VIDEO_LIFECYCLE_SQL,
 }

@@ -182,3 +182,9 @@ def channel_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and trending day: trending videos, their views and the peak."""
     prepare(spark)
     return SN.channel_daily_views(tables.snapshots(spark, data_dir))
+
+
+def video_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video: first and last trending day, countries in order of arrival, spread in days."""
+    prepare(spark)
+    return SN.video_lifecycle(tables.snapshots(spark, data_dir))
