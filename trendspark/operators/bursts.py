@@ -155,3 +155,19 @@ def alert_text(changes_df: DataFrame) -> DataFrame:
                                  F.coalesce("video_id", F.lit("null"))))
     end = F.concat_ws("\n", F.format_string("END event-id:%d", F.col("burst_id")), rate, F.lit(""))
     return changes_df.withColumn("alert", F.when(F.col("kind") == "START", start).otherwise(end))
+
+
+def burst_keywords(states: DataFrame, keywords: Iterable[str] = R.WATCHED_KEYWORDS,
+                   group: Sequence[str] = ("partition",)) -> DataFrame:
+    """Per burst and watched word: how many of the burst's records mention it.
+
+    A record belongs to burst ``b`` when the state after it is "in burst"
+    with ``burst_id = b``, or when it is the END record of ``b``; this reads
+    membership off the per-record state, with no range join.  ``states``
+    needs the record's text in ``value``.
+    """
+    group = list(group)
+    members = states.where(F.col("in_burst") | (F.col("change") == "END"))
+    return (members.select(*group, "burst_id",
+                           F.explode(TX.matched_keywords(F.col("value"), keywords)).alias("keyword"))
+            .groupBy(*group, "burst_id", "keyword").agg(F.count(F.lit(1)).alias("records")))

@@ -743,6 +743,14 @@ FROM per_country GROUP BY video_id
 """
 
 
+BURST_KEYWORD_OVERLAP_SQL = _walk_sql(_WATCHED, ['"partition"'], '"offset"', 6 * _H, 12 * _H) + r"""
+SELECT "partition", bursts AS burst_id, k.keyword, count(*) AS records
+FROM walked, (VALUES ('volcano'), ('eclipse'), ('derby'), ('blackout'), ('premiere'), ('wildfire')) AS k(keyword)
+WHERE (in_burst OR change = 'END') AND contains(lower(value), k.keyword)
+GROUP BY "partition", bursts, k.keyword
+"""
+
+
 BY_QUERY = {
     "clean_trending_videos": CLEAN_TRENDING_VIDEOS_SQL,
     "keyword_counts_by_year": KEYWORD_COUNTS_BY_YEAR_SQL,
@@ -813,4 +821,5 @@ BY_QUERY = {
     "tag_cooccurrence_components": TAG_COOCCURRENCE_COMPONENTS_SQL,
     "channel_daily_views": CHANNEL_DAILY_VIEWS_SQL,
     "video_lifecycle": VIDEO_LIFECYCLE_SQL,
+    "burst_keyword_overlap": BURST_KEYWORD_OVERLAP_SQL,
 }

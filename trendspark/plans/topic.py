@@ -130,3 +130,11 @@ def print_alerts(alerts: DataFrame) -> None:
     """Print alert texts in (partition, offset) order, streaming them to the driver."""
     for row in alerts.orderBy("partition", "offset").select("alert").toLocalIterator():
         print(row.alert)
+
+
+def burst_keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which watched words each burst's records mention, and how often."""
+    parsed = R.with_fields(_records(spark, data_dir)).where(F.col("reason").isNull())
+    seq = B.narrow(parsed.where(TX.contains_any(F.col("value"), R.WATCHED_KEYWORDS)), keep=["value"])
+    states = B.burst_states(B.record_gaps(seq))
+    return B.burst_keywords(states)
