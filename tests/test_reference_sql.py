@@ -65,6 +65,7 @@ JOBS = {
     "channel_daily_views": videos.channel_daily_views,
     "video_lifecycle": videos.video_lifecycle,
     "burst_keyword_overlap": topic.burst_keyword_overlap,
+    "stream_bursts_by_channel": streams.stream_bursts_by_channel,
     "clean_tsv_roundtrip": videos.clean_tsv_roundtrip,
     "tag_cooccurrence_components": models.tag_cooccurrence_components,
     "detect_keyword_bursts": topic.detect_keyword_bursts,

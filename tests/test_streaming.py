@@ -55,6 +55,7 @@ def test_stream_jobs_equal_batch(spark, data_root, scratch):
         (streams.stream_keyword_filter, topic.keyword_filter_records),
         (streams.stream_parse_records, topic.parse_topic_records),
         (streams.stream_detect_bursts, topic.detect_keyword_bursts),
+        (streams.stream_bursts_by_channel, topic.detect_bursts_by_channel),
     ]
     for stream_job, batch_job in cases:
         got = stream_job(spark, split, out_dir=f"{scratch}/{stream_job.__name__}", max_files_per_trigger=1)

@@ -822,4 +822,5 @@ BY_QUERY = {
     "channel_daily_views": CHANNEL_DAILY_VIEWS_SQL,
     "video_lifecycle": VIDEO_LIFECYCLE_SQL,
     "burst_keyword_overlap": BURST_KEYWORD_OVERLAP_SQL,
+    "stream_bursts_by_channel": DETECT_BURSTS_BY_CHANNEL_SQL,
 }

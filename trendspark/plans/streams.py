@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark import schemas
+from trendspark.operators import bursts as B
 from trendspark.operators import merge as M
+from trendspark.operators import records as R
 from trendspark.plans.common import output_path, prepare
 from trendspark.sources import tables
 from trendspark.sources.topic import read_topic
 from trendspark.streaming import jobs as J
-from trendspark.streaming.detector import CHANGES_SCHEMA
+from trendspark.streaming.detector import CHANGES_SCHEMA, changes_schema, detect_bursts_stream
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -112,6 +114,19 @@ def stream_detect_bursts(spark: SparkSession, data_dir: str, out_dir: str | None
     return J.read_batches(spark, f"{base}/changes", CHANGES_SCHEMA)
 
 
+def stream_bursts_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-channel burst changes as records arrive, state kept per (partition, channel)."""
+    group = ["partition", "channel_title"]
+    base = output_path(spark, "stream_bursts_by_channel", out_dir)
+    records = topic_stream(spark, data_dir, max_files_per_trigger)
+    seq = B.narrow(R.with_fields(records).where(F.col("reason").isNull()))
+    changes = detect_bursts_stream(seq, group=group)
+    J.run(changes.writeStream.outputMode("append").foreachBatch(J.batch_writer(f"{base}/changes")),
+          f"{base}/_checkpoint")
+    return J.read_batches(spark, f"{base}/changes", changes_schema(group))
+
+
 def stream_clean_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Snapshot rows streamed into the clean videos table, merged per micro-batch."""

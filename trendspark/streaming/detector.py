@@ -11,7 +11,7 @@ the batch detector for any split into micro-batches and across restarts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -60,8 +60,13 @@ def fold(times: list, ids: list, titles: list, channels: list, in_burst: bool, b
 
 
 def detector(n: int = DEFAULT_N, start_gap_ms: int = DEFAULT_START_GAP_MS,
-             end_gap_ms: int = DEFAULT_END_GAP_MS):
-    """The per-group function for ``applyInPandasWithState``."""
+             end_gap_ms: int = DEFAULT_END_GAP_MS, group: Sequence[str] = ("partition",)):
+    """The per-group function for ``applyInPandasWithState``.
+
+    Its output has the ``group`` columns, then the change columns; a payload
+    column that is also a group column is not repeated.
+    """
+    group = list(group)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
@@ -73,9 +78,8 @@ def detector(n: int = DEFAULT_N, start_gap_ms: int = DEFAULT_START_GAP_MS,
         changes, new_state = fold(times, ids, titles, channels, bool(in_burst), int(bursts), rows,
                                   n, start_gap_ms, end_gap_ms)
         state.update(new_state)
-        partition = key[0]
-        yield pd.DataFrame({
-            "partition": [partition] * len(changes),
+        out = {g: [key[i]] * len(changes) for i, g in enumerate(group)}
+        out.update({
             "burst_id": [c[0] for c in changes],
             "kind": [c[1] for c in changes],
             "offset": [c[2] for c in changes],
@@ -83,23 +87,39 @@ def detector(n: int = DEFAULT_N, start_gap_ms: int = DEFAULT_START_GAP_MS,
             "gap_ms": [c[4] for c in changes],
             "n": [n] * len(changes),
             "start_time": pd.to_datetime([c[5][0] if c[5] else None for c in changes], unit="ms", utc=True),
-            "video_id": [c[5][1] if c[5] else None for c in changes],
-            "title": [c[5][2] if c[5] else None for c in changes],
-            "channel_title": [c[5][3] if c[5] else None for c in changes],
         })
+        for j, name in enumerate(("video_id", "title", "channel_title"), start=1):
+            if name not in group:
+                out[name] = [c[5][j] if c[5] else None for c in changes]
+        yield pd.DataFrame(out)
 
     return step
 
 
+def changes_schema(group: Sequence[str]) -> str:
+    """Output schema of the streaming detector for a grouping."""
+    types = {"partition": "int", "channel_title": "string", "keyword": "string"}
+    cols = [f"{g} {types.get(g, 'string')}" for g in group]
+    cols += ["burst_id long", "kind string", "offset long", "event_time timestamp", "gap_ms long",
+             "n int", "start_time timestamp"]
+    cols += [f"{c} string" for c in ("video_id", "title", "channel_title") if c not in group]
+    return ", ".join(cols)
+
+
 def detect_bursts_stream(seq: DataFrame, n: int = DEFAULT_N, start_gap_ms: int = DEFAULT_START_GAP_MS,
-                         end_gap_ms: int = DEFAULT_END_GAP_MS) -> DataFrame:
-    """Streaming START/END changes per topic partition from a narrowed sequence.
+                         end_gap_ms: int = DEFAULT_END_GAP_MS,
+                         group: Sequence[str] = ("partition",)) -> DataFrame:
+    """Streaming START/END changes per ``group`` (a topic partition by default).
 
     ``seq`` has ``partition, offset, event_time, video_id, title,
-    channel_title``; only these narrow rows cross to the Python worker.
+    channel_title``; only these narrow rows cross to the Python worker.  The
+    group must keep each sequence inside one topic partition, whose offsets
+    order it.
     """
-    narrowed = seq.select("partition", "offset", F.unix_millis("event_time").alias("ms"),
+    group = list(group)
+    narrowed = seq.select(*[g for g in group if g not in ("partition", "channel_title")],
+                          "partition", "offset", F.unix_millis("event_time").alias("ms"),
                           "video_id", "title", "channel_title")
-    return narrowed.groupBy("partition").applyInPandasWithState(
-        detector(n, start_gap_ms, end_gap_ms), CHANGES_SCHEMA, STATE_SCHEMA, "append",
+    return narrowed.groupBy(*group).applyInPandasWithState(
+        detector(n, start_gap_ms, end_gap_ms, group), changes_schema(group), STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
