@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendspark.llm import exact_dedup, ngram_join, packing, token_files
+from trendspark.llm import (class_model, cotraining, exact_dedup, features, licenses, mixing, ngram_join,
+                            packing, quality_rules, secrets, token_files)
 from trendspark.llm.tokens import default_vocabulary
 from trendspark.session import scratch_path
 from trendspark.sources.tables import table_path
@@ -34,3 +36,48 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word n-grams agree to 90 percent."""
     return ngram_join.link_documents(documents(spark, data_dir), width=3, percent=90)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    return quality_rules.judge(documents(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document."""
+    return secrets.scan(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a class-based language model finds every document."""
+    return class_model.score(documents(spark, data_dir))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named in every document."""
+    return licenses.scan(documents(spark, data_dir))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> cotraining.Classifier | None:
+    """Learn good quality from the reviewed documents: well written and not toxic."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
+    return cotraining.train(documents(spark, data_dir), good)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality classifier's scores and verdict for every document."""
+    judged = cotraining.classify(documents(spark, data_dir), quality_model(spark, data_dir))
+    return judged.select("doc.doc_id", "text_score", "page_score", "score", "kept")
+
+
+def reviewed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and domain (its language) of a bounded sample of the reviewed documents."""
+    reviewed = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.lit(True).alias("reviewed"))
+    docs = documents(spark, data_dir).select("doc_id", "text", F.col("lang").alias("domain"))
+    return features.sample_with_labels(docs, reviewed, 5_000).where("reviewed")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to show every document for the tempered domain weights."""
+    return mixing.mix(documents(spark, data_dir), reviewed_domains(spark, data_dir))[0]

@@ -29,13 +29,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.words import WordHashes, map_batches, text_bytes, window_keys
+from trendspark.llm.words import WordHashes, map_batches, sum_counts, text_bytes, window_keys
 from trendspark.operators.graph import components
 from trendspark.plans.common import write_table
 from trendspark.session import scratch_path
 
 SKETCH = 1 << 20  # counters of the frequency sketch
-SLICE = 1 << 14
 GROUP = 1024  # sets in a group, and in a block of those that probe it
 
 
@@ -54,23 +53,9 @@ def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             sets = [ngram_set(text, width, hashes) for text in batch["text"].to_pylist()]
             found += np.bincount((np.concatenate(sets) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SKETCH // SLICE), pa.int32()),
-                                          "counts": [x.tobytes() for x in found.reshape(-1, SLICE)]})
+        return found
 
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int64)
-        if sums:
-            yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "counts": [x.tobytes() for x in sums.values()]})
-
-    schema = "slice int, counts binary"
-    parts = docs.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()  # a fixed 8 MB
-    total = np.zeros((SKETCH // SLICE, SLICE), np.int64)
-    for part in parts:
-        total[part["slice"]] = np.frombuffer(part["counts"], np.int64)
-    return np.log2(total.ravel() + 1).astype(np.uint8)
+    return np.log2(sum_counts(docs, count, SKETCH) + 1).astype(np.uint8)
 
 
 def _heads(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:

@@ -82,3 +82,32 @@ def window_keys(codes: np.ndarray, width: int) -> np.ndarray:
     for k in range(1, width):
         keys = (keys ^ (keys >> np.uint64(29))) * _MIX + codes[k : k + n]
     return (keys ^ (keys >> np.uint64(32))) * _MIX
+
+
+def sum_counts(df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int,
+               part: int = 1 << 14) -> np.ndarray:
+    """Add up an array of ``size`` counts, fixed whatever the data, over all partitions.
+
+    ``count`` makes a partition's array from its batches; the arrays are added in parts
+    on the executors, and only the sum comes to the driver.
+    """
+    schema = "part int, counts binary"
+
+    def send(batches):
+        counts = np.asarray(count(batches), np.int64)
+        parts = [k for k in range(0, size, part) if counts[k : k + part].any()]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()),
+                                          "counts": pa.array([counts[k : k + part].tobytes() for k in parts], pa.binary())})
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()),
+                                          "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
+
+    total = np.zeros(size, np.int64)
+    for row in df.mapInArrow(send, schema).repartition("part").mapInArrow(add, schema).collect():
+        total[row["part"] : row["part"] + part] = np.frombuffer(row["counts"], np.int64)
+    return total
