@@ -40,7 +40,7 @@ class Encoder:
         try:
             return b"".join(map(known.__getitem__, pieces))
         except KeyError:
-            missing = list(set(pieces) - known.keys())
+            missing = list(set(pieces).difference(known))
         if len(known) + len(missing) > REMEMBERED:
             known.clear()
             missing = list(set(pieces))

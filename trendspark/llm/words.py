@@ -64,7 +64,7 @@ class WordHashes:
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
         table = self.table
-        if missing := set(words) - table.keys():
+        if missing := set(words).difference(table):
             if len(table) + len(missing) > self.most:
                 table.clear()
                 missing = set(words)
