@@ -1,7 +1,6 @@
 """Token ids of whole texts with vocabulary files of the ``tokenizers`` library.
 
-Both kinds of vocabulary treat the text between two white-space runs on its
-own, so a text is encoded piece by piece and each worker remembers the ids of
+Both kinds of vocabulary treat words and the punctuation after them on their own, so a text is encoded piece by piece and each worker remembers the ids of
 pieces it has met.  Ids are kept as little-endian unsigned 32-bit bytes.
 """
 
@@ -15,9 +14,10 @@ from pyspark.sql import SparkSession
 
 #: White space beyond ASCII; texts that hold it are encoded whole.
 WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-#: A word with the white space before it, or white space at the end.
-PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-REMEMBERED = 500_000
+#: White space with a run of letters that ASCII punctuation, white space or the text's end
+#: follows, or with all up to the next white space.  Tokens never cross these borders.
+PIECE = re.compile(r"[ \t-\r]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\0-@\[-`{-\x7f]|$)|[^ \t-\r]+)|[ \t-\r]+")
+REMEMBERED = 1_200_000
 _ENCODERS: dict[str, "Encoder"] = {}
 
 
