@@ -109,9 +109,12 @@ def _forest(ids: list[int], probes: list[np.ndarray], others: list[int], members
 
 def _compare(percent: int):
     """Reads blocks (sorted by group and block) and compares the two roles in each."""
-    def finish(block):
-        if all(block):
-            (ids, probes), (others, members) = zip(*block[0]), zip(*block[1])
+    def finish(key, block):
+        probes, members = block
+        if key and key[1] == 0:  # a group's own members are compared in its first block
+            probes = probes + members
+        if probes and len(probes) + len(members) > 2 - bool(block[0]):
+            (ids, probes), (others, members) = zip(*probes), zip(*members)
             src, dst = _forest(list(ids), list(probes), list(others), list(members), percent)
             if src:
                 yield pa.RecordBatch.from_pydict({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
@@ -121,10 +124,10 @@ def _compare(percent: int):
         for batch in batches:
             for key, part, role, doc_id, keys in zip(*(batch[c].to_pylist() for c in ("group", "block", "role", "doc_id", "keys"))):
                 if (key, part) != current:
-                    yield from finish(block)
+                    yield from finish(current, block)
                     current, block = (key, part), ([], [])
                 block[role].append((doc_id, np.frombuffer(keys, np.uint64)))
-        yield from finish(block)
+        yield from finish(current, block)
 
     return run
 
@@ -138,44 +141,51 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     spark = docs.sparkSession
     texts = text_bytes(docs, F.col("doc_id").cast("long").alias("doc_id"))
     heads = write_table(_heads(texts, width, percent, frequency_levels(texts, width)), scratch_path(spark, "heads"))
-    classes = heads.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    classes = write_table(classes, scratch_path(spark, "classes"))
+    classes = heads.where("digest is not null").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n", "low"), "doc_id").alias("first"))
+    classes = write_table(classes.select("digest", "first.*"), scratch_path(spark, "classes"))
 
-    sets = heads.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").where("n > 0")
-    in_group = sets.groupBy("low").agg(F.count("*").alias("similar"))
+    in_group = classes.groupBy("low").agg(F.count("*").alias("similar"))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("similar") / GROUP))
-    sets = write_table(sets.join(in_group, "low").select(
-        "doc_id", "n", "similar", F.xxhash64("low", part).alias("group"), "head"), scratch_path(spark, "sets"))
+    sets = write_table(classes.join(in_group, "low").select(
+        "doc_id", "n", F.xxhash64("low", part).alias("group")), scratch_path(spark, "sets"))
 
-    entries = sets.select("doc_id", "n", "similar", "group", F.explode("head").alias("gram"))
+    entries = (heads.select("doc_id", "head").join(sets, "doc_id")
+               .select("doc_id", "n", "group", F.explode("head").alias("gram")).repartition("gram"))
     matrix = entries.groupBy("gram", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    probe, row = entries.alias("p"), matrix.alias("m")
-    opened = (probe.join(row, (F.col("p.gram") == F.col("m.gram"))
-                         & ((F.col("m.group") > F.col("p.group"))
-                            | (F.col("m.group") == F.col("p.group")) & (F.col("p.similar") > 1))
-                         & (F.col("m.least") * percent <= F.col("p.n") * 100)
-                         & (F.col("p.n") * percent <= F.col("m.most") * 100))
+    opened = (entries.alias("p").join(matrix.alias("m"), (F.col("p.gram") == F.col("m.gram"))
+                                      & (F.col("m.group") > F.col("p.group"))
+                                      & (F.col("m.least") * percent <= F.col("p.n") * 100)
+                                      & (F.col("p.n") * percent <= F.col("m.most") * 100))
               .select("p.doc_id", F.col("m.group").alias("group")).distinct())
     opened = write_table(opened, scratch_path(spark, "opened"))
 
-    blocks = opened.groupBy("group").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
+    probing = opened.groupBy("group").agg(F.count("*").alias("probing"))
+    blocks = (sets.groupBy("group").agg(F.count("*").alias("members")).join(probing, "group", "left")
+              .where("probing is not null or members > 1")
+              .select("group", F.ceil(F.coalesce("probing", F.lit(1)) / GROUP).cast("int").alias("blocks")))
     probes = opened.join(blocks, "group").select(
         "doc_id", "group", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), F.lit(0).alias("role"))
     members = sets.join(blocks, "group").select(
         "doc_id", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("role"))
-    places = probes.unionByName(members)
+    places = write_table(probes.unionByName(members), scratch_path(spark, "places"))
+
+    # A bitmap of fixed size keeps most other texts from being built; the join below is exact.
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(SKETCH)).cast("int")
+    wanted = np.zeros(SKETCH, bool)
+    wanted[places.select(bit.alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
 
     def build(batch):
         hashes = WordHashes()
-        return {"doc_id": batch["doc_id"], "keys": [ngram_set(t, width, hashes).tobytes() for t in batch["text"].to_pylist()]}
+        rows = [(d, ngram_set(t, width, hashes).tobytes()) for d, t, b in
+                zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "bit"))) if b is not None and wanted[b]]
+        return {"doc_id": [d for d, _ in rows], "keys": [k for _, k in rows]}
 
-    needed = texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    contents = write_table(map_batches(needed, build, "doc_id long, keys binary"), scratch_path(spark, "contents"))
+    contents = map_batches(texts.withColumn("bit", bit), build, "doc_id long, keys binary")
     links = (places.join(contents, "doc_id").repartition("group", "block").sortWithinPartitions("group", "block")
              .mapInArrow(_compare(percent), "src long, dst long").distinct())
     links = write_table(links, scratch_path(spark, "links"))
     found = components(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                        .unionByName(links.select("src", F.col("src").alias("dst"))))
-    return (heads.select("doc_id", "n", "digest").join(classes, "digest", "left")
+    return (heads.select("doc_id", "n", "digest").join(classes.select("digest", F.col("doc_id").alias("first_id")), "digest", "left")
             .join(found.select(F.col("tag").alias("first_id"), "component"), "first_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")))
