@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    (map_batches(ordered, encode, "doc_id long, n_tokens long, ids array<int>")
+    (map_batches(ordered, encode, "doc_id long, n_tokens long, ids array<int>", rows=1000)
      .withColumn("part", F.spark_partition_id())
      .write.option("parquet.block.size", row_group_bytes).option("parquet.page.size", page_bytes)
      .option("parquet.enable.dictionary", "true").option("parquet.dictionary.page.size", 1 << 20)

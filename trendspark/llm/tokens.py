@@ -17,7 +17,7 @@ WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 #: White space with a run of letters that ASCII punctuation, white space or the text's end
 #: follows, or with all up to the next white space.  Tokens never cross these borders.
 PIECE = re.compile(r"[ \t-\r]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\0-@\[-`{-\x7f]|$)|[^ \t-\r]+)|[ \t-\r]+")
-REMEMBERED = 1_200_000
+REMEMBERED = 1_000_000
 _ENCODERS: dict[str, "Encoder"] = {}
 
 

@@ -31,13 +31,13 @@ def text_bytes(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
-    """Apply ``function`` to every Arrow batch; it returns columns by name."""
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str, rows: int = 1 << 20) -> DataFrame:
+    """Apply ``function`` to every Arrow batch, in parts of ``rows`` rows; it returns columns by name."""
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (columns := function(batch)) is not None:
+        for batch in (whole.slice(k, rows) for whole in batches for k in range(0, whole.num_rows, rows)):
+            if (columns := function(batch)) is not None:
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type)
                      for f in fields], schema=fields)
@@ -94,7 +94,7 @@ def sum_counts(df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.nda
     schema = "part int, counts binary"
 
     def send(batches):
-        counts = np.asarray(count(batches), np.int64)
+        counts = np.asarray(count(batches)).astype(np.int32)  # one partition's
         parts = [k for k in range(0, size, part) if counts[k : k + part].any()]
         yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()),
                                           "counts": pa.array([counts[k : k + part].tobytes() for k in parts], pa.binary())})
@@ -103,7 +103,7 @@ def sum_counts(df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.nda
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int64)
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
         yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()),
                                           "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
 
