@@ -34,7 +34,7 @@ from trendspark.operators.graph import components
 from trendspark.plans.common import write_table
 from trendspark.session import scratch_path
 
-SKETCH = 1 << 20  # counters of the frequency sketch
+SKETCH = 1 << 22  # counters of the frequency sketch
 GROUP = 1024  # sets in a group, and in a block of those that probe it
 
 
