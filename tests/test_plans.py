@@ -45,3 +45,12 @@ def test_no_unpartitioned_window_over_records(spark, data_root, job):
     plan = plan_of(job(spark, f"{data_root}/sf0.001"))
     windows = re.findall(r"Window \[.*\], \[(.*?)\], \[", plan)
     assert windows and all(part.strip() for part in windows)
+
+
+def test_keyword_filter_lowers_the_text_once(spark):
+    from trendspark.functions import text as TX
+    df = spark.range(1).selectExpr("string(id) AS value")
+    words = [f"word{i}" for i in range(90)]
+    for column in (TX.contains_any("value", words), TX.matched_keywords("value", words)):
+        plan = df.select(column.alias("x"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("lower(") == 1

@@ -186,6 +186,21 @@ def test_components_of_a_long_chain(spark):
     names = [f"t{i:03d}" for i in range(300)]
     pairs = [(a, b) for a, b in zip(names, names[1:])] + [("x1", "x2")]
     edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src string, dst string")
-    got = dict((r.tag, r.component) for r in G.components(edges, max_rounds=30).collect())
+    got = dict((r.tag, r.component) for r in G.components(edges).collect())
     assert all(got[n] == "t000" for n in names)
     assert got["x1"] == got["x2"] == "x1"
+
+
+def test_daily_estimate_does_not_depend_on_row_order(spark):
+    rows = spark.range(20_000).selectExpr("string(id) AS video_id", "'US' AS country", "timestamp'2021-01-01' AS trending_date", "id")
+    orders = ["id", "id DESC", "hash(id)"]
+    got = {SN.approx_daily_videos(rows.coalesce(1).sortWithinPartitions(F.expr(o) if "DESC" not in o else F.desc("id"))).first()[2] for o in orders}
+    assert len(got) == 1
+
+
+def test_rows_without_a_load_time_clean_alike(spark, data_root):
+    from trendspark.operators import cleaning as C
+    raw = tables.snapshots(spark, f"{data_root}/sf0.001")
+    with_time, without = C.clean_videos(raw), C.clean_videos(raw.drop("loaded_at"))
+    assert with_time.count() == without.count() > 0
+    assert with_time.select("video_id").exceptAll(without.select("video_id")).count() == 0

@@ -70,24 +70,25 @@ def month_of(ts: str | Column) -> Column:
     return F.date_format(col(ts), "yyyy-MM")
 
 
+def _literals(words: Iterable[str]) -> Column:
+    return F.array(*[F.lit(k) for k in dict.fromkeys(words)]).cast("array<string>")
+
+
 def contains_any(text: str | Column, keywords: Iterable[str]) -> Column:
     """True when the lower-cased text holds any keyword as a literal substring.
 
     Keywords are used as given: they are not lower-cased, so one holding an
-    upper-case letter can never match.
+    upper-case letter can never match.  The text is lowered once, as the one
+    element of an array, and not once per keyword.
     """
-    low = F.lower(col(text))
-    cond = F.lit(False)
-    for k in dict.fromkeys(keywords):
-        cond = cond | F.contains(low, F.lit(k))
-    return cond
+    words = _literals(keywords)
+    return F.exists(F.array(F.lower(col(text))), lambda low: F.exists(words, lambda k: F.contains(low, k)))
 
 
 def matched_keywords(text: str | Column, keywords: Iterable[str]) -> Column:
     """Array of the keywords the lower-cased text contains (each once)."""
-    low = F.lower(col(text))
-    kws = list(dict.fromkeys(keywords))
-    return F.filter(F.array(*[F.lit(k) for k in kws]), lambda k: F.contains(low, k))
+    words = _literals(keywords)
+    return F.flatten(F.transform(F.array(F.lower(col(text))), lambda low: F.filter(words, lambda k: F.contains(low, k))))
 
 
 def tag_set(tags: str | Column) -> Column:

@@ -97,7 +97,9 @@ def conform(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def complete_rows(raw: DataFrame) -> DataFrame:
-    """Rules 1 and 2 over the snapshot columns."""
+    """Rules 1 and 2 over the snapshot columns; rows read from CSV files have no load time."""
+    if "loaded_at" not in raw.columns:
+        raw = raw.withColumn("loaded_at", F.lit("1970-01-01").cast("timestamp"))
     raw = raw.select(*SNAPSHOT_NAMES)
     return drop_incomplete(fill_description(raw))
 

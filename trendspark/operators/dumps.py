@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions import fields as FF
-from trendspark.session import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ def classify(lines: DataFrame, layout: DumpLayout) -> DataFrame:
 
     ``outcome`` is ``kept``, ``rejected`` or ``no_location``.
     """
-    widths = broadcast_if_small(file_widths(lines), 1_000_000)
+    widths = file_widths(lines)
     # One-row generators compute the split and the trimmed fields once per
     # line; the outcome filter cannot be pushed below them and re-evaluate them.
     split = lines.select("*", F.inline(F.array(F.struct(FF.split_fields(F.col("line")).alias("_f")))))

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from trendspark.functions import text as TX
 from trendspark.session import cut_lineage
 
-MAX_ROUNDS = 100
-
 
 def tag_edges(videos: DataFrame) -> DataFrame:
     """Undirected star edges ``(src, dst)`` plus a self edge per tag."""
@@ -33,18 +31,20 @@ def tag_edges(videos: DataFrame) -> DataFrame:
             .distinct())
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``(tag, component)``: the smallest tag of each tag's component.
 
     Each round takes the smallest label among a tag and its neighbours, then
     jumps: a tag takes its label's own label.  Labels are always tags of the
     same component and only decrease, so the fixed point is the component's
     smallest tag; jumping makes the number of rounds grow with the logarithm
-    of the component's diameter rather than the diameter itself.
+    of the component's diameter rather than the diameter itself.  Labels only
+    decrease, so the loop always ends.
     """
+    edges = cut_lineage(edges)  # each round reads the edges, not what they came from
     labels = cut_lineage(edges.groupBy(F.col("src").alias("tag"))
                          .agg(F.least(F.min("dst"), F.col("tag")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         spread = (edges.join(labels.withColumnRenamed("tag", "src"), "src")
                   .groupBy(F.col("dst").alias("tag")).agg(F.min("label").alias("_in")))
         stepped = (labels.join(spread, "tag", "left")
@@ -59,7 +59,6 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         labels = updated.drop("_changed", "_old")
         if not changed:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"tag components did not settle within {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

@@ -20,15 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions import text as TX
-from trendspark.session import broadcast_if_small, cut_lineage
-
-STOPWORD_BROADCAST_ROWS = 1_000_000
+from trendspark.session import cut_lineage
 
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
-    """Distinct stopwords exactly as stored, broadcast when the count allows."""
-    words = stopwords.select("word").where(F.col("word").isNotNull()).distinct()
-    return broadcast_if_small(words, STOPWORD_BROADCAST_ROWS)
+    """Distinct stopwords exactly as stored."""
+    return stopwords.select("word").where(F.col("word").isNotNull()).distinct()
 
 
 def video_tokens(clean: DataFrame, stopwords: DataFrame, sep: str | None = None,
@@ -141,8 +138,7 @@ def pair_counts(tokens: DataFrame, k: int = 10, probe_words: int = 64) -> DataFr
     reach = vw.groupBy("year", "word").agg(F.count(F.lit(1)).alias("_reach"))
 
     def pairs_among(words: DataFrame) -> DataFrame:
-        candidates = broadcast_if_small(words.select("year", "word"), STOPWORD_BROADCAST_ROWS)
-        kept = vw.join(candidates, ["year", "word"], "left_semi")
+        kept = vw.join(words.select("year", "word"), ["year", "word"], "left_semi")
         per_video = kept.groupBy("year", "video_id").agg(F.array_sort(F.collect_list("word")).alias("_w"))
         exploded = per_video.select(
             "year", "video_id",

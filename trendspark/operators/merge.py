@@ -15,7 +15,6 @@ the same.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +61,9 @@ def merge_rows(spark: SparkSession, rows: DataFrame, target: str,
 
 
 def _materialise(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` to a fresh staging folder of the target and read it back."""
-    path = f"{target}/_staging/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    """Write ``df`` to the target's staging folder, over the last merge's copy, and read it back."""
+    path = f"{target}/_staging"
+    df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -84,12 +83,12 @@ def read_clean(spark: SparkSession, target: str) -> DataFrame:
 def last_loaded_at(spark: SparkSession, target: str):
     """The last processed ``loaded_at`` stored with the target, or None."""
     try:
-        rows = spark.read.parquet(f"{target}/_progress").collect()
+        marks = spark.read.schema("loaded_at timestamp").parquet(f"{target}/_progress")
+        return marks.agg(F.max("loaded_at")).first()[0]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return None
         raise
-    return rows[0]["loaded_at"] if rows else None
 
 
 def upsert_run(spark: SparkSession, snapshots: DataFrame, target: str, until=None,
@@ -111,5 +110,5 @@ def upsert_run(spark: SparkSession, snapshots: DataFrame, target: str, until=Non
         return False
     merge_rows(spark, batch, target, buckets)
     (spark.createDataFrame([(high,)], "loaded_at timestamp")
-     .write.mode("overwrite").parquet(f"{target}/_progress"))
+     .write.mode("append").parquet(f"{target}/_progress"))  # the greatest mark counts
     return True

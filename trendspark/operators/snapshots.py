@@ -139,11 +139,12 @@ def approx_daily_videos(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Distinct videos per country and day from HLL sketches.
 
     The per-day sketches are mergeable: ``hll_union_agg`` over them gives any
-    coarser grain (week, month, all countries) without rescanning rows.
+    coarser grain (week, month, all countries) without rescanning rows.  The
+    estimate is taken from a merged sketch: that one does not depend on row order.
     """
     return (daily_video_sketches(raw, lg_config_k)
             .select("country", "trending_date",
-                    F.hll_sketch_estimate("sketch").cast("double").alias("approx_videos")))
+                    F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).cast("double").alias("approx_videos")))
 
 
 def daily_video_sketches(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -18,8 +18,6 @@ from trendspark.sources import files as IO
 from trendspark.sources import tables
 from trendspark.sources.topic import write_topic
 
-MAX_WATCHED_WORDS = 10_000
-
 
 def video_records(clean: DataFrame) -> DataFrame:
     """Clean videos as topic records: one 13-field tab-separated line per video.
@@ -66,7 +64,7 @@ def trending_keyword_bursts(spark: SparkSession, data_dir: str, k: int = 10,
 
     Writes the clean videos table, the keyword ranking, the filtered records
     and the burst changes.  The watched words (at most ``k`` per year) are
-    collected to build the filter; their number is checked first.
+    collected to build the filter.
     """
     prepare(spark)
     clean = write_table(C.clean_videos(tables.snapshots(spark, data_dir)),
@@ -76,10 +74,7 @@ def trending_keyword_bursts(spark: SparkSession, data_dir: str, k: int = 10,
     ranking_path = output_path(spark, "keywords", out_dir)
     IO.write_keywords(ranking, ranking_path)
     ranked = spark.read.schema(schemas.KEYWORDS).options(sep="\t").csv(ranking_path)
-    words = ranked.select("word").distinct().limit(MAX_WATCHED_WORDS + 1).collect()
-    if len(words) > MAX_WATCHED_WORDS:
-        raise ValueError("too many watched words")
-    watched = sorted(r.word for r in words)
+    watched = sorted(r.word for r in ranked.select("word").distinct().collect())
     parsed = R.with_fields(tables.topic_records(spark, data_dir)).where(F.col("reason").isNull())
     matching = parsed.where(TX.contains_any(F.col("value"), watched))
     filtered = write_table(matching.select("key", "value", "partition", "offset", "timestamp"),
@@ -99,10 +94,7 @@ def trending_word_bursts(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     clean = C.clean_videos(tables.snapshots(spark, data_dir))
     ranking = K.top_words(K.count_words(K.video_tokens(clean, tables.stopwords(spark, data_dir))),
                           ["year"], k)
-    words = ranking.select("word").distinct().limit(MAX_WATCHED_WORDS + 1).collect()
-    if len(words) > MAX_WATCHED_WORDS:
-        raise ValueError("too many watched words")
-    watched = sorted(r.word for r in words)
+    watched = sorted(r.word for r in ranking.select("word").distinct().collect())
     parsed = R.with_fields(tables.topic_records(spark, data_dir)).where(F.col("reason").isNull())
     tagged = parsed.withColumn("keyword", F.explode(TX.matched_keywords(F.col("value"), watched)))
     return B.detect_bursts(B.narrow(tagged, keep=["keyword"]), group=["partition", "keyword"])
