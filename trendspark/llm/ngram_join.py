@@ -3,14 +3,15 @@
 A document is the set of its distinct word n-grams.  Two documents link when
 their sets' Jaccard similarity reaches a threshold.  The join is exact:
 
-1. Sets are ordered from rare to frequent n-grams.  If two sets link, each
-   holds one of the other's first ``n - ceil(t * n) + 1`` n-grams (its head).
+1. Sets are ordered from rare to frequent n-grams.  A set's head is its first
+   ``n - ceil(t * n) + SHARED`` n-grams.  The heads of two sets that link have
+   ``SHARED`` n-grams in common (all that must be shared, if that is fewer).
 2. Equal sets are joined into one.  Similar sets (equal smallest hash) form
    groups of bounded size.  The matrix lists, for each n-gram, the groups whose
    union of heads holds it, with the range of their set sizes.
-3. A set that misses a group's union of heads overlaps every member too little
-   to link, so only groups that it hits are opened.  Only the sets of opened
-   groups are built again from their texts, and compared block by block.
+3. A set whose head meets a group's union of heads in fewer n-grams overlaps
+   every member too little to link, so only the other groups are opened.  Only the sets
+   of opened groups are built again from their texts, and compared block by block.
 4. A block returns a spanning forest of its links; connected components follow.
 
 The frequency order comes from a counting sketch of fixed size over all documents; its
@@ -35,6 +36,7 @@ from trendspark.plans.common import write_table
 from trendspark.session import scratch_path
 
 SKETCH = 1 << 22  # counters of the frequency sketch
+SHARED = 4  # n-grams that the heads of linked sets have in common
 GROUP = 1024  # sets in a group, and in a block of those that probe it
 
 
@@ -70,7 +72,7 @@ def _heads(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> Dat
             digests.append(xxhash.xxh3_128_digest(keys.tobytes()) if n else None)
             lows.append(int(keys[0].astype(np.int64)) if n else None)
             ranks = (levels[keys % np.uint64(SKETCH)].astype(np.uint64) << np.uint64(57)) | (keys >> np.uint64(7))
-            most = n - -(-percent * n // 100) + 1
+            most = n - -(-percent * n // 100) + SHARED
             heads.append(np.sort(ranks)[: most if n else 0].astype(np.int64))
         return {"doc_id": batch["doc_id"], "n": sizes, "digest": digests, "low": lows, "head": heads}
 
@@ -156,7 +158,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                                       & (F.col("m.group") > F.col("p.group"))
                                       & (F.col("m.least") * percent <= F.col("p.n") * 100)
                                       & (F.col("p.n") * percent <= F.col("m.most") * 100))
-              .select("p.doc_id", F.col("m.group").alias("group")).distinct())
+              .groupBy("p.doc_id", "m.group").agg(F.count("*").alias("shared"), F.first("p.n").alias("n"))
+              .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)))
+              .select("doc_id", "group"))
     opened = write_table(opened, scratch_path(spark, "opened"))
 
     probing = opened.groupBy("group").agg(F.count("*").alias("probing"))
