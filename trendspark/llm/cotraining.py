@@ -24,8 +24,8 @@ from trendspark.llm.features import outlines, pack, sample_with_labels, words
 from trendspark.plans.common import write_table
 from trendspark.session import scratch_path
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SYMBOLS = "#*$%&|<>!"
+CAPITALS = "[A-Z]"
+SYMBOLS = "[#*$%&|<>!]"
 PAGE = ["page_source", "page_lang", "page_length", "page_capitals", "page_symbols", "page_lines"]
 
 
@@ -35,7 +35,7 @@ def describe(docs: DataFrame) -> DataFrame:
     size = F.greatest(F.length(text), F.lit(1))
 
     def share(characters: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, characters, ""))) / size
+        return (F.length(text) - F.length(F.regexp_replace(text, characters, ""))) / size
 
     return pack(docs).select(
         "doc", F.concat(words(text), outlines(text)).alias("terms"),
