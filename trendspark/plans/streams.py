@@ -26,11 +26,21 @@ from trendspark.streaming import jobs as J
 from trendspark.streaming.detector import CHANGES_SCHEMA, changes_schema, detect_bursts_stream
 
 
+#: Intake of one micro-batch; a long history is drained in several of them.
+BATCH_BYTES = 1 << 30
+BATCH_OFFSETS = 5_000_000
+
+
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path``: a folder, a glob, or a single table file."""
+    """Stream the Parquet files at ``path``: a folder, a glob, or a single table file.
+
+    A micro-batch takes about ``BATCH_BYTES`` of files unless their number is given.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if path.endswith(".parquet"):
         # A single file is streamed through a one-file glob of its folder.
         folder, name = path.rsplit("/", 1)
@@ -49,7 +59,8 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     if data_dir.startswith("kafka:"):
         servers = spark.conf.get("trendspark.kafka.bootstrap.servers")
         return read_topic(spark, data_dir[len("kafka:"):], fmt="kafka", stream=True,
-                          **{"kafka.bootstrap.servers": servers, "startingOffsets": "earliest"})
+                          **{"kafka.bootstrap.servers": servers, "startingOffsets": "earliest",
+                             "maxOffsetsPerTrigger": str(BATCH_OFFSETS)})
     return stream_source(spark, tables.table_path(data_dir, "topic_records"), schemas.TOPIC_RECORD,
                          max_files_per_trigger)
 

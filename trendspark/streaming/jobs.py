@@ -100,12 +100,14 @@ def batch_writer(path: str, also: Callable[[DataFrame], None] | None = None):
     """A ``foreachBatch`` function that writes each batch to ``path/batch_id=<id>``.
 
     Overwriting the batch's own folder makes a replayed batch idempotent.
+    ``also`` gets the written rows, so the batch is computed once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        folder = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
         if also is not None:
-            also(batch)
+            also(batch.sparkSession.read.schema(batch.schema).parquet(folder))
 
     return write
 
