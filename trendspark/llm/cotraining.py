@@ -81,15 +81,17 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000, round
     spark = docs.sparkSession
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("good").cast("double").alias("good")).dropna()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source")
-    sample = describe(sample_with_labels(docs, labels, most_labelled)).withColumn("good", F.col("doc.good"))
+    sample = describe(sample_with_labels(docs, labels, most_labelled)).select(
+        "terms", *PAGE, F.col("doc.good").alias("good"),
+        (F.pmod(F.xxhash64("doc.doc_id", F.lit("fold")), F.lit(5)) == 0).alias("last"))
+    sample = write_table(sample, scratch_path(spark, "quality-sample"))
     kinds = {r["good"]: r["count"] for r in sample.groupBy("good").count().collect()}
     if not {0.0, 1.0} <= kinds.keys():
         return None
     views = Pipeline(stages=[
         CountVectorizer(inputCol="terms", outputCol="text", vocabSize=1 << 15, minDF=min(5, kinds[0.0]), binary=True),
         FeatureHasher(inputCols=PAGE, outputCol="page", numFeatures=512)]).fit(sample)
-    fold = F.pmod(F.xxhash64("doc.doc_id", F.lit("fold")), F.lit(5))
-    seen = write_table(views.transform(sample).select("text", "page", "good", (fold == 0).alias("last")), scratch_path(spark, "views"))
+    seen = write_table(views.transform(sample).select("text", "page", "good", "last"), scratch_path(spark, "views"))
     labelled, pool = seen.where("good is not null and not last"), seen.where("good is null").drop("good")
 
     def fit(view: str, other: LogisticRegressionModel | None) -> LogisticRegressionModel:
