@@ -97,3 +97,16 @@ def geo_by_country(kept_geo: DataFrame) -> DataFrame:
                  F.sum(((F.col("c28") != "NULL") & (F.col("c29") != "NULL")).cast("long"))
                  .alias("with_coordinates"),
                  F.count_distinct("c3").alias("distinct_users")))
+
+
+def with_authors(tweets: DataFrame, users: DataFrame) -> DataFrame:
+    """Cut tweets with their author's profile as ``user_c<i>``; null where the author is unknown.
+
+    Of several users with one id the last line counts.  The text ``NULL`` is no id.
+    """
+    profile = [f"c{i}" for i in USERS.columns if i != 1]
+    authors = (users.where(F.col("c1") != "NULL").groupBy(F.col("c1").alias("_author"))
+               .agg(F.max_by(F.struct(*profile), "line_id").alias("_profile")))
+    return (tweets.join(authors, F.col("c3") == F.col("_author"), "left")
+            .select(*tweets.columns, F.col("_author").isNotNull().alias("author_found"),
+                    *[F.col(f"_profile.{c}").alias(f"user_{c}") for c in profile]))

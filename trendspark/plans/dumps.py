@@ -56,6 +56,12 @@ def geo_tweets_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.geo_by_country(D.clean_dump(_lines(spark, data_dir, "geo"), D.GEO))
 
 
+def tweets_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cut tweet with its author's profile from the cut user dump."""
+    return D.with_authors(D.clean_dump(_lines(spark, data_dir, "tweet"), D.TWEETS),
+                          D.clean_dump(_lines(spark, data_dir, "user"), D.USERS))
+
+
 def clean_dump_files(spark: SparkSession, path: str, dump: str, out_dir: str) -> DataFrame:
     """Cut dump files as they arrive (plain or gzipped text) rather than a lines table.
 

@@ -358,6 +358,8 @@ WHERE regexp_full_match(word, '\p{L}+') AND word NOT IN (SELECT word FROM stopwo
 _GLUED = ("CASE WHEN title = '' OR description = '' OR tags = '' THEN NULL "
           "ELSE lower(title || description || tags) END")
 
+KEYWORD_GLUED_TOKENS_SQL = _tokens_sql(_GLUED)
+
 TOP_KEYWORDS_BY_YEAR_SPACED_SQL = r"""
 SELECT * FROM (SELECT year, word, count(*) AS count
 FROM (""" + _tokens_sql("lower(title || ' ' || description || ' ' || tags)") + r""") GROUP BY ALL)

@@ -92,9 +92,20 @@ def export_clean_videos_tsv(spark: SparkSession, data_dir: str, out_dir: str | N
     The sort is a range shuffle; each part file holds one contiguous range,
     so the part files in name order are the export in order.
     """
+    return _export(clean_videos_frame(spark, data_dir), output_path(spark, "clean_videos_tsv", out_dir))
+
+
+def clean_csv_files(spark: SparkSession, paths: list[str], out_dir: str | None = None) -> DataFrame:
+    """Clean the countries' snapshot CSV files together and export the videos as a sorted TSV."""
     prepare(spark)
-    clean = clean_videos_frame(spark, data_dir)
-    IO.write_clean_tsv(C.sorted_for_export(clean), output_path(spark, "clean_videos_tsv", out_dir))
+    clean = write_table(C.clean_videos(IO.read_country_csvs(spark, paths)),
+                        output_path(spark, "clean_videos", out_dir))
+    C.check_unique(clean, ["video_id"])
+    return _export(clean, output_path(spark, "clean_videos_tsv", out_dir))
+
+
+def _export(clean: DataFrame, path: str) -> DataFrame:
+    IO.write_clean_tsv(C.sorted_for_export(clean), path)
     numbered = with_positions(clean, ["published_at", "video_id"])
     return numbered.select("row_pos", *[
         IO.TM.published_text(F.col(c)).alias(c) if c == "published_at" else F.col(c)
