@@ -6,6 +6,9 @@ the others try only the rules whose keyword they hold.  A match inside a match o
 better priority (or of equal priority and greater length) is suppressed, so that "licensed under
 the apache license version 2 0" is one finding and not four.
 
+A license is found by its name, by its short identifier after "SPDX-License-Identifier:" or
+"licensed under" (alone, "mit" and "php" are ordinary words), and by the wording of its text.
+
 Defined cases: a missing or empty text has no words and no licenses; repeated rows are
 scanned alike; an empty table gives an empty result.
 """
@@ -35,7 +38,8 @@ NAMES = [
     ("apsl", "apple public source", r"apple public source licen[sc]e"),
     ("artistic", "artistic", r"(perl )?artistic licen[sc]e"),
     ("beerware", "beer", r"beer ?ware( licen[sc]e)?"),
-    ("bsd-2-clause", "bsd", r"(simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)( licen[sc]e)?"),
+    ("bsd-2-clause", "bsd", r"(simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)( licen[sc]e)?"),
+    ("bsd-2-clause", "freebsd licen", r"freebsd licen[sc]e"),
     ("bsd-3-clause", "bsd", r"(new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)( licen[sc]e)?"),
     ("bsd", "bsd", r"bsd( style)? licen[sc]e"),
     ("bsl", "boost", r"boost software licen[sc]e"),
@@ -65,7 +69,9 @@ NAMES = [
     ("lgpl", "lesser general", r"(gnu )?lesser general public licen[sc]e"),
     ("lgpl", "library general", r"(gnu )?library general public licen[sc]e"),
     ("lgpl", "lgpl", r"(gnu )?lgpl(v?\d)?"),
-    ("mit", "mit", r"(the )?(mit|expat|x11) licen[sc]e"),
+    ("mit", "expat licen", r"(the )?expat licen[sc]e"),
+    ("mit", "mit licen", r"(the )?mit licen[sc]ed?"),
+    ("mit", "x11 licen", r"(the )?x11 licen[sc]e"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e"),
     ("ms-pl", "microsoft public", r"microsoft public licen[sc]e"),
     ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal licen[sc]e"),
@@ -88,9 +94,71 @@ _VERSION = r"( (version|v))? v?\d( \d)?( or (any )?later( version)?)?"
 #: Ways to state a license, best first: what stands around the name, and how far it is to be trusted.
 FORMS = [(_GRANT + r"{}" + _VERSION, 1.0), (_GRANT + r"{}", 0.95), (r"spdx license identifier {}" + _VERSION, 1.0),
          (r"{}" + _VERSION, 0.7), (r"{}", 0.5)]
-RULES = [{"keyword": f" {keyword}", "priority": priority, "label": label, "trust": trust,
-          "pattern": f"(?<= ){form.format(f'({name})')}(?= )"}
-         for priority, (form, trust) in enumerate(FORMS) for label, keyword, name in NAMES]
+#: Short identifiers by label, without versions.
+IDENTIFIERS = {
+    "0bsd": ["0bsd"], "afl": ["afl"], "agpl": ["agpl"], "apache": ["apache"], "apsl": ["apsl"], "artistic": ["artistic"],
+    "beerware": ["beerware"], "bsd": ["bsd"], "bsd-2-clause": ["bsd 2 clause", "freebsd"], "bsd-3-clause": ["bsd 3 clause"],
+    "bsl": ["bsl"], "busl": ["busl"], "cc-by": ["cc by"], "cc-by-nc": ["cc by nc"], "cc-by-nc-nd": ["cc by nc nd"],
+    "cc-by-nc-sa": ["cc by nc sa"], "cc-by-nd": ["cc by nd"], "cc-by-sa": ["cc by sa"], "cc0": ["cc0"], "cddl": ["cddl"],
+    "cecill": ["cecill"], "cpl": ["cpl"], "ecl": ["ecl"], "epl": ["epl"], "eupl": ["eupl"], "gfdl": ["gfdl"], "gpl": ["gpl"],
+    "isc": ["isc"], "lgpl": ["lgpl"], "mit": ["mit", "expat", "x11"], "mpl": ["mpl"], "ms-pl": ["ms pl"], "ms-rl": ["ms rl"],
+    "ncsa": ["ncsa"], "odbl": ["odbl"], "ofl": ["ofl"], "osl": ["osl"], "php": ["php"], "postgresql": ["postgresql"],
+    "psf": ["psf", "python"], "sspl": ["sspl"], "unlicense": ["unlicense"], "wtfpl": ["wtfpl"], "zlib": ["zlib"], "zpl": ["zpl"],
+}
+#: What may stand before an identifier in "MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0" and the like.
+_BEFORE = "|".join(sorted({word for ids in IDENTIFIERS.values() for i in ids for word in i.split()} | set(
+    "and both classpath either exception later linux llvm note of only or syscall the with".split()))) + r"|v?\d{1,2}"
+#: Up to twelve such words; nested, because a lookbehind takes no repeated group.
+_EXPRESSION = f"(?:(?:{_BEFORE}) " * 12 + ")?" * 12
+#: Ways to introduce an identifier: phrase that a text must hold, what stands before, priority and trust.
+LEADS = [(" under ", r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:(?:terms|conditions) of )?", 1, 0.95),
+         (" spdx license identifier ", "spdx license identifier ", 2, 1.0)]
+
+_BSD = "redistribution and use in source and binary forms"
+_FREE = "permission is hereby granted free of charge"
+_ISC = r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _until(end: str, without: str) -> str:
+    """At most 250 words up to ``end``, none of which starts with ``without``."""
+    return f"(?: (?!{without})[^ ]++){{0,250}}? {end}"
+
+
+#: Wording of license texts: label, phrase that a text must hold, pattern.  The longest match counts.
+WORDINGS = [
+    ("0bsd", "permission to use copy modify and", _ISC + "(?! provided)"),
+    ("apache", "terms and conditions for use reproduction", "terms and conditions for use reproduction and distribution"),
+    ("artistic", "the intent of this document is to state", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("beerware", "as long as you retain this notice", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("bsd", _BSD, _BSD),
+    ("bsd-2-clause", _BSD, _BSD + _until("this software is provided", "neither |endorse |advertising ")),
+    ("bsd-3-clause", _BSD, _BSD + _until("endorse or promote products", "advertising ")),
+    ("bsl", _FREE, _FREE + " to any person or organization obtaining a copy of the software"),
+    ("cc0", "the person who associated a work with this deed", "the person who associated a work with this deed"),
+    ("isc", "permission to use copy modify and", _ISC + " provided"),
+    ("mit", _FREE, _FREE + "( to any person obtaining a copy of this software)?"),
+    ("ncsa", _FREE, _FREE + _until("to deal with the software", "deal in ")),
+    ("ofl", _FREE, _FREE + " to any person obtaining a copy of the font software"),
+    ("postgresql", "permission to use copy modify and", "permission to use copy modify and distribute this software and its documentation "
+     "for any purpose without fee and without a written agreement is hereby granted"),
+    ("psf", "this license agreement is between", "this license agreement is between the python software foundation"),
+    ("unlicense", "this is free and unencumbered software", "this is free and unencumbered software( released into the public domain)?"),
+    ("wtfpl", "do what the fuck you want to", "do what the fuck you want to"),
+    ("zlib", "the origin of this software must not be", "the origin of this software must not be misrepresented"),
+]
+
+
+def _rule(need: str, keyword: str, priority: int, label: str, trust: float, pattern: str) -> dict:
+    return {"need": need, "keyword": keyword, "priority": priority, "label": label, "trust": trust, "pattern": f"(?<= ){pattern}(?= )"}
+
+
+RULES = [
+    *(_rule("", f" {keyword}", priority, label, trust, form.format(f"({name})"))
+      for priority, (form, trust) in enumerate(FORMS) for label, keyword, name in NAMES),
+    *(_rule(need, f" {i} ", priority, label, trust, f"(?<={lead}{_EXPRESSION}){i}({_VERSION})?")
+      for need, lead, priority, trust in LEADS for label, ids in IDENTIFIERS.items() for i in ids),
+    *(_rule("", f" {keyword}", len(FORMS), label, 0.9, pattern) for label, keyword, pattern in WORDINGS),
+]
 
 
 def _spaces(text: Column) -> Column:
@@ -119,13 +187,20 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def scan(docs: DataFrame) -> DataFrame:
     """Licenses named in every document, with the places of the three plain phrases."""
-    rules = F.from_json(F.lit(json.dumps(RULES)), "array<struct<keyword:string,priority:int,label:string,trust:double,pattern:string>>")
+    needs: dict[str, dict[str, list[dict]]] = {}
+    for r in RULES:
+        needs.setdefault(r["need"], {}).setdefault(r["keyword"], []).append(r)
+    groups = [{"need": need, "keyword": keyword, "rules": rules} for need, keywords in needs.items() for keyword, rules in keywords.items()]
+    groups = F.from_json(F.lit(json.dumps(groups)), "array<struct<need:string,keyword:string,rules:array<struct<"
+                         "priority:int,label:string,trust:double,pattern:string>>>>")
     words = F.regexp_replace(F.concat(F.lit(" "), F.translate(F.coalesce("text", F.lit("")), _FROM, _TO), F.lit(" ")), " +", " ")
     df = _once(docs.select("doc_id", "text"), "words", words).drop("text")
-    keywords = sorted({r["keyword"] for r in RULES})
     gated = F.lit(False)
-    for keyword in keywords:
-        gated |= F.contains("words", F.lit(keyword))
+    for need, keywords in needs.items():
+        held = F.lit(False)
+        for keyword in keywords:
+            held |= F.contains("words", F.lit(keyword))
+        gated |= F.contains("words", F.lit(need)) & held
     df = df.select("doc_id", (_spaces(F.col("words")) - 1).cast("long").alias("n_words"), F.when(gated, F.col("words")).alias("words"))
 
     def phrase_places(phrase: str, label: str) -> Column:
@@ -134,7 +209,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
     base = F.concat(*(phrase_places(*phrase) for phrase in PHRASES.items()))
     df = _once(df, "base", F.coalesce(F.when(F.contains("words", F.lit("license")), base), F.array().cast("array<struct<first:int,label:string>>")))
-    tried = F.filter(rules, lambda r: F.contains(F.col("words"), r["keyword"]))
+    tried = F.flatten(F.transform(F.filter(groups, lambda g: F.contains(F.col("words"), g["need"]) & F.contains(F.col("words"), g["keyword"])),
+                                  lambda g: g["rules"]))
     matches = F.flatten(F.transform(tried, lambda r: F.transform(_places(F.col("words"), r["pattern"]), lambda p: F.struct(
         p["first"].alias("first"), p["end"].alias("end"), r["priority"].alias("priority"), r["label"].alias("label"), r["trust"].alias("trust")))))
     df = _once(df, "matches", F.coalesce(matches, F.array().cast("array<struct<first:int,end:int,priority:int,label:string,trust:double>>")))
