@@ -27,9 +27,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return docs.join(groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
-def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document at least once, and those of small domains more often."""
-    return mixing.mixed_corpus(docs, jobs.reviewed_domains(spark, data_dir))
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents of small sources more often and those of large ones less, for equal shares of all sources."""
+    return mixing.mixed_corpus(docs, jobs.known_sources(spark, data_dir), **jobs.SOURCE_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ STAGES = [
     ("quality classifier", keep_good_quality),
     ("exact dedup", drop_exact_copies),
     ("near-copy dedup", drop_near_copies),
-    ("domain mixing", mix_domains),
+    ("source mixing", mix_sources),
     ("sequence packing", pack_sequences),
 ]
 

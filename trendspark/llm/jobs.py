@@ -71,13 +71,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc.doc_id", "text_score", "page_score", "score", "kept")
 
 
-def reviewed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text and domain (its language) of a bounded sample of the reviewed documents."""
-    reviewed = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.lit(True).alias("reviewed"))
-    docs = documents(spark, data_dir).select("doc_id", "text", F.col("lang").alias("domain"))
-    return features.sample_with_labels(docs, reviewed, 5_000).where("reviewed")
+#: Every source gets the same share of all tokens; documents of large sources may be left out for it.
+SOURCE_MIX = {"column": "source", "weights": 1.0, "least": 0.0}
+
+
+def known_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and domain (its source) of a bounded sample of the documents that name their source."""
+    docs = documents(spark, data_dir)
+    named = docs.where("source is not null").select("doc_id", F.col("source").alias("domain"))
+    return features.sample_with_labels(docs.select("doc_id", "text"), named, 5_000).where("domain is not null")
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to show every document for the tempered domain weights."""
-    return mixing.mix(documents(spark, data_dir), reviewed_domains(spark, data_dir))[0]
+    """How often to show every document so that all sources have equal shares."""
+    return mixing.mix(documents(spark, data_dir), known_sources(spark, data_dir), **SOURCE_MIX)[0]
