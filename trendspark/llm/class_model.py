@@ -4,8 +4,10 @@ Words belong to classes; a text's probability is the product of class
 transitions and of each word's share in its class, smoothed with its plain
 frequency.  Classes are found by exchange: round by round, a part of the words
 is tried in every class against the counts of all training texts, and each
-word moves to the class that makes the texts most likely.  The words are hashed to
-a fixed number of buckets for this, so the class table stays small; word counts are exact.
+word moves to the class that makes the texts most likely.  This starts with words hashed to
+a fixed number of buckets, which settles the frequent words and the class transitions.  Then every
+distinct word (told apart by a 64-bit hash) chooses its own class by its own neighbours in all
+texts; these choices are made on the executors and stored by chunk.
 
 Texts are stored once as chunks of word numbers with a dictionary of their words.
 Word totals are found by a shuffle of these dictionaries, not of the tokens,
@@ -13,16 +15,20 @@ and return to their chunks for scoring.
 
 Defined cases: a missing or empty text is its end token alone; all unseen words are one event,
 with the share that words seen once have in the training texts; without training texts this event
-has probability one; repeated rows count and score each; an empty table gives an empty result.
+has probability one, and the word after an unseen one is judged by its plain frequency; repeated rows count and score each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendspark.llm.words import Numbering, map_batches, sum_counts, text_bytes
@@ -33,6 +39,7 @@ END = b"\n"  # no word holds a line end
 CHUNK_BYTES = 8 << 20
 BUCKETS = 1 << 16
 PARTS = 4  # a round tries a quarter of the words
+WORD_PARTS = 64  # parts of the distinct words for each 1000 chunks
 
 
 def number_words(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
@@ -43,9 +50,9 @@ def number_words(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
         held = [zlib.crc32(str(doc_id).encode()) % folds == held_out for doc_id, _ in texts]
         learn = np.concatenate([x for x, h in zip(ids, held) if not h] or [np.empty(0, np.int64)])
         words = list(number.table)
-        buckets = np.array([xxhash.xxh3_64_intdigest(w) % BUCKETS for w in words], np.uint16)
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], "<u8")
         return ([d for d, _ in texts], [len(x) for x in ids], held, np.concatenate(ids).astype("<u4").tobytes(),
-                buckets.tobytes(), words, np.bincount(learn, minlength=len(words)))
+                hashes.tobytes(), words, np.bincount(learn, minlength=len(words)))
 
     def split(batch):
         rows, texts, size = [], [], 0
@@ -57,23 +64,23 @@ def number_words(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
                 texts, size = [], 0
         if texts:
             rows.append(chunk(texts))
-        return dict(zip(("doc_ids", "sizes", "held", "ids", "buckets", "words", "counts"), map(list, zip(*rows))))
+        return dict(zip(("doc_ids", "sizes", "held", "ids", "hashes", "words", "counts"), map(list, zip(*rows))))
 
-    return map_batches(docs, split, "doc_ids array<long>, sizes array<int>, held array<boolean>, ids binary, buckets binary, "
+    return map_batches(docs, split, "doc_ids array<long>, sizes array<int>, held array<boolean>, ids binary, hashes binary, "
                        "words array<binary>, counts array<long>").withColumn("chunk", F.monotonically_increasing_id())
 
 
 def _training_buckets(batches):
     """Each chunk's training tokens as buckets; every text starts after an end token."""
     for batch in batches:
-        for ids, buckets, sizes, held in zip(*(batch[c].to_pylist() for c in ("ids", "buckets", "sizes", "held"))):
-            tokens = np.frombuffer(buckets, np.uint16)[np.frombuffer(ids, "<u4")]
-            yield tokens[~np.repeat(held, sizes)].astype(np.int64)
+        for ids, hashes, sizes, held in zip(*(batch[c].to_pylist() for c in ("ids", "hashes", "sizes", "held"))):
+            tokens = (np.frombuffer(hashes, "<u8") % BUCKETS).astype(np.int64)[np.frombuffer(ids, "<u4")]
+            yield tokens[~np.repeat(held, sizes)]
 
 
 def exchange_classes(chunks: DataFrame, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each bucket, and the counts of class transitions."""
-    texts = chunks.select("ids", "buckets", "sizes", "held")
+    texts = chunks.select("ids", "hashes", "sizes", "held")
     end = xxhash.xxh3_64_intdigest(END) % BUCKETS
 
     def frequency(batches):
@@ -110,6 +117,107 @@ def exchange_classes(chunks: DataFrame, classes: int, sweeps: int) -> tuple[np.n
     return assigned, sum_counts(texts, profile(None, assigned), classes * classes).reshape(classes, classes)
 
 
+def _own_classes(n: int, chosen: list[dict]) -> np.ndarray:
+    """The classes of a chunk's words from the parts in which they were chosen."""
+    own = np.empty(n, np.int64)
+    for x in chosen:
+        own[np.frombuffer(x["places"], "<i4")] = np.frombuffer(x["classes"], np.uint8)
+    return own
+
+
+def _training_places(batches, start: np.ndarray | None):
+    """Each chunk with its word hashes, its words' present classes, and its training tokens with the token before each."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            hashes, ids = np.frombuffer(row["hashes"], "<u8"), np.frombuffer(row["ids"], "<u4").astype(np.int64)
+            own = _own_classes(len(hashes), row["chosen"]) if start is None else start[hashes % BUCKETS]
+            tokens = ids[~np.repeat(row["held"], row["sizes"])]
+            yield row["chunk"], hashes, own, tokens, np.concatenate([ids[-1:], tokens[:-1]])[: len(tokens)]  # texts end with END
+
+
+def choose_classes(chunks: DataFrame, assigned: np.ndarray, steps: np.ndarray, sweeps: int) -> tuple[DataFrame, np.ndarray]:
+    """Each chunk's words with classes of their own, and the counts of class transitions.
+
+    A word that no training text holds gets the number after the last class.
+    """
+    spark, classes = chunks.sparkSession, len(steps)
+    width, parts = 2 * classes, WORD_PARTS * (1 + chunks.count() // 1000)
+    slim = chunks.select("chunk", "hashes", "ids", "sizes", "held")
+
+    def neighbours(start: np.ndarray | None):
+        def run(batches):
+            for chunk, hashes, own, tokens, previous in _training_places(batches, start):
+                keys, counts = np.unique(np.concatenate([tokens * width + own[previous], previous * width + classes + own[tokens]]), return_counts=True)
+                part, place = (hashes >> np.uint64(32)).astype(np.int64) % parts, keys // width
+                words, entries = np.argsort(part, kind="stable"), np.argsort(part[place], kind="stable")
+                sizes = np.bincount(place, minlength=len(hashes)).astype(np.uint8)
+                bounds = np.arange(parts + 1)
+                words = np.split(words, np.searchsorted(part[words], bounds[1:-1]))
+                entries = np.split(entries, np.searchsorted(part[place][entries], bounds[1:-1]))
+                rows = [(k, chunk, w.astype("<i4").tobytes(), hashes[w].tobytes(), sizes[w].tobytes(), (keys[e] % width).astype(np.uint8).tobytes(),
+                         counts[e].astype("<u4").tobytes()) for k, (w, e) in enumerate(zip(words, entries)) if len(w)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 5])],
+                                                 ["part", "chunk", "places", "hashes", "sizes", "columns", "counts"])
+        return run
+
+    def choose(steps: np.ndarray):
+        steps = steps + 0.1
+        onward, members = np.log(steps / steps.sum(1, keepdims=True)), np.log(steps.sum(0))
+
+        def best(rows: list[dict]) -> pa.RecordBatch:
+            def whole(column: str, kind: str) -> np.ndarray:
+                return np.frombuffer(b"".join(r[column] for r in rows), kind)
+
+            words, number = np.unique(whole("hashes", "<u8"), return_inverse=True)
+            found = np.bincount(np.repeat(number, whole("sizes", "u1")) * width + whole("columns", "u1"), whole("counts", "<u4"),
+                                len(words) * width).reshape(-1, width)
+            before, after = found[:, :classes], found[:, classes:]
+            fit = after @ onward.T + before @ onward - before.sum(1, keepdims=True) * members
+            chosen = np.where(found.any(1), fit.argmax(1), classes).astype(np.uint8)[number]
+            ends = np.cumsum([len(r["places"]) // 4 for r in rows])
+            return pa.RecordBatch.from_pydict({
+                "chunk": pa.array([r["chunk"] for r in rows], pa.int64()), "places": pa.array([r["places"] for r in rows], pa.binary()),
+                "classes": pa.array([x.tobytes() for x in np.split(chosen, ends[:-1])], pa.binary())})
+
+        def run(batches):
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for _, same in groupby(rows, key=lambda r: r["part"]):
+                yield best(list(same))
+        return run
+
+    def transitions(batches):
+        total = np.zeros(classes * classes, np.int64)
+        for _, _, own, tokens, previous in _training_places(batches, None):
+            if len(tokens):
+                total += np.bincount(np.minimum(own[previous], classes - 1) * classes + own[tokens], minlength=classes * classes)
+        return total
+
+    texts, start = slim, assigned
+    for _ in range(sweeps):
+        votes = texts.mapInArrow(neighbours(start), "part int, chunk long, places binary, hashes binary, sizes binary, columns binary, counts binary")
+        chosen = (votes.repartition("part").sortWithinPartitions("part").mapInArrow(choose(steps), "chunk long, places binary, classes binary")
+                  .groupBy("chunk").agg(F.collect_list(F.struct("places", "classes")).alias("chosen")))
+        own = write_table(chosen, scratch_path(spark, "word-classes"))
+        texts, start = slim.join(own, "chunk"), None
+        steps = sum_counts(texts, transitions, classes * classes).reshape(classes, classes)
+    return own, steps
+
+
+@contextmanager
+def _shuffles_end_with_their_query(spark: SparkSession) -> Iterator[None]:
+    """Remove each query's shuffle files when it ends; else those of all sweeps stay on disk together."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32, sweeps: int = 2, weight: float = 0.95) -> DataFrame:
     """Score every text with a model learned from all but one fold of the documents.
 
@@ -117,30 +225,33 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
     """
     spark = docs.sparkSession
     texts = text_bytes(docs, F.col("doc_id").cast("long").alias("doc_id"))
-    chunks = write_table(number_words(texts, folds, held_out), scratch_path(spark, "chunks"))
+    with _shuffles_end_with_their_query(spark):
+        chunks = write_table(number_words(texts, folds, held_out), scratch_path(spark, "chunks"))
+
+        entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
+        word = Window.partitionBy("entry.words")
+        totals = write_table(entries.select("chunk", "place", F.sum("entry.counts").over(word).alias("total"),
+                                            (F.min("chunk").over(word) == F.col("chunk")).alias("first")), scratch_path(spark, "totals"))
+        tokens, known, once = totals.where("first").agg(
+            F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0), F.count_if(F.col("total") == 1)).first()
 
-    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
-    word = Window.partitionBy("entry.words")
-    totals = write_table(entries.select("chunk", "place", F.sum("entry.counts").over(word).alias("total"),
-                                        (F.min("chunk").over(word) == F.col("chunk")).alias("first")), scratch_path(spark, "totals"))
-    tokens, known, once = totals.where("first").agg(
-        F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0), F.count_if(F.col("total") == 1)).first()
+        own, steps = choose_classes(chunks, *exchange_classes(chunks, classes, sweeps), sweeps)
 
-    assigned, steps = exchange_classes(chunks, classes, sweeps)
     members = np.maximum(steps.sum(0), 1)
     moves = (steps + 0.1) / (steps + 0.1).sum(1, keepdims=True) * weight / members
+    moves = np.vstack([moves, np.full(classes, weight / max(tokens, 1))])  # after an unseen word
+    moves = np.hstack([moves, np.zeros((classes + 1, 1))])
     unseen = (once + 1) / (tokens + 1)
-    end = xxhash.xxh3_64_intdigest(END) % BUCKETS
 
     def rate(batch):
         out = {c: [] for c in ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")}
-        for doc_ids, sizes, held, ids, buckets, found in zip(*(batch[c].to_pylist() for c in ("doc_ids", "sizes", "held", "ids", "buckets", "found"))):
+        for doc_ids, sizes, held, ids, chosen, found in zip(*(batch[c].to_pylist() for c in ("doc_ids", "sizes", "held", "ids", "chosen", "found"))):
             totals = np.empty(len(found), np.int64)
             totals[[x["place"] for x in found]] = [x["total"] for x in found]
             ids = np.frombuffer(ids, "<u4")
-            group = assigned[np.frombuffer(buckets, np.uint16)][ids]
+            group = _own_classes(len(found), chosen)[ids]
             count = totals[ids]
-            before = np.concatenate([[assigned[end]], group[:-1]])
+            before = np.concatenate([group[-1:], group[:-1]])  # texts end with END
             chance = (1 - unseen) * count * (moves[before, group] + (1 - weight) / max(tokens, 1))
             starts = np.cumsum(sizes) - sizes
             out["doc_id"] += doc_ids
@@ -152,6 +263,6 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
         return out
 
     found = totals.groupBy("chunk").agg(F.collect_list(F.struct("place", "total")).alias("found"))
-    scored = map_batches(chunks.select("chunk", "doc_ids", "sizes", "held", "ids", "buckets").join(found, "chunk"), rate,
+    scored = map_batches(chunks.select("chunk", "doc_ids", "sizes", "held", "ids").join(found, "chunk").join(own, "chunk"), rate,
                          "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
