@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.tokens import encoder, share_vocabulary
+from trendspark.llm.tokens import BATCH, encoder, share_vocabulary
 from trendspark.llm.words import map_batches
 from trendspark.plans.common import write_table
 from trendspark.session import scratch_path, ship_package
@@ -34,18 +34,17 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_id: i
     """Encode whole texts and cut those longer than ``capacity`` into pieces."""
     ship_package(docs.sparkSession)
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batch):
-        encode, rows, step = encoder(vocabulary), [], 4 * capacity
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = encode(text or "") + end
-            for k, at in enumerate(range(0, len(ids), step)):
-                part = ids[at : at + step]
-                rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
+        ids, rows = encoder(vocabulary)(batch["text"], end_id), []
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy().tolist()
+        for doc_id, first, end in zip(batch["doc_id"].to_pylist(), ends, ends[1:]):
+            for k, at in enumerate(range(first, end, capacity)):
+                part = values[at : min(at + capacity, end)]
+                rows.append((doc_id, k, at - first, len(part), zlib.crc32(part)))
         return dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), map(list, zip(*rows))))
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), cut, PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), cut, PIECES, rows=BATCH)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

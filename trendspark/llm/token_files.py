@@ -16,10 +16,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendspark.llm.tokens import encoder, share_vocabulary
+from trendspark.llm.tokens import BATCH, encoder, share_vocabulary
 from trendspark.llm.words import map_batches
 from trendspark.session import ship_package
 
@@ -29,18 +30,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     """Write ``doc_id``, ``part``, ``n_tokens`` and ``ids`` in ascending ``doc_id`` order."""
     ship_package(docs.sparkSession)
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batch):
-        ids = [encoder_(text or "") + end for encoder_ in [encoder(vocabulary)] for text in batch["text"].to_pylist()]
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-        return {"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": pa.ListArray.from_arrays(pa.array(offsets), values)}
+        ids = encoder(vocabulary)(batch["text"], end_id)
+        ids = pa.ListArray.from_arrays(ids.offsets.cast(pa.int32()), ids.values.view(pa.int32()))
+        return {"doc_id": batch["doc_id"], "n_tokens": pc.list_value_length(ids), "ids": ids}
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    (map_batches(ordered, encode, "doc_id long, n_tokens long, ids array<int>", rows=1000)
+    (map_batches(ordered, encode, "doc_id long, n_tokens long, ids array<int>", rows=BATCH)
      .withColumn("part", F.spark_partition_id())
      .write.option("parquet.block.size", row_group_bytes).option("parquet.page.size", page_bytes)
      .option("parquet.enable.dictionary", "true").option("parquet.dictionary.page.size", 1 << 20)
@@ -53,7 +51,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return files.join(F.broadcast(bases), "part")  # one row per file
+    return files.join(bases, "part")
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:

@@ -1,23 +1,34 @@
 """Token ids of whole texts with vocabulary files of the ``tokenizers`` library.
 
-Both kinds of vocabulary treat words and the punctuation after them on their own, so a text is encoded piece by piece and each worker remembers the ids of
-pieces it has met.  Ids are kept as little-endian unsigned 32-bit bytes.
+Both kinds of vocabulary treat each word on its own, together with the space before it.  A
+batch of texts is cut at spaces, Arrow numbers its distinct words, and these are cut into pieces that no token
+crosses.  Each worker remembers the ids of the pieces it met lately; the library encodes the others together.
+Special tokens inside a text keep the library's default: each is one id.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 #: White space beyond ASCII; texts that hold it are encoded whole.
 WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Texts that cannot be cut at single spaces: other white space before a space, at the end or beyond ASCII, a space at the start.
+UNEVEN = (r"[ \t-\r]( |$)|^ |[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 #: White space with a run of letters that ASCII punctuation, white space or the text's end
 #: follows, or with all up to the next white space.  Tokens never cross these borders.
-PIECE = re.compile(r"[ \t-\r]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\0-@\[-`{-\x7f]|$)|[^ \t-\r]+)|[ \t-\r]+")
-REMEMBERED = 1_000_000
+#: (İ is no such letter: in lower case it ends with a mark that joins the punctuation.)
+PIECE = re.compile(r"[ \t-\r]*(?:[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[\0-@\[-`{-\x7f]|$)|[^ \t-\r]+)|[ \t-\r]+")
+#: A Latin word after a space.
+WORD = re.compile(r" [A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+REMEMBERED = 500_000
+BATCH = 4000  # texts encoded at a time
 _ENCODERS: dict[str, "Encoder"] = {}
 
 
@@ -26,26 +37,70 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uneven = "|".join([UNEVEN, *map(re.escape, self.special)])
+        self.suffix = self.tokenizer.model.end_of_word_suffix
+        tokens = self.tokenizer.get_vocab()
+        self.border = np.zeros(max(tokens.values()) + 1, bool)  # tokens that end a word, or else those that start one
+        self.border[[i for t, i in tokens.items() if (t.endswith(self.suffix) if self.suffix else t.startswith("Ġ"))]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        if not text.isascii() and WIDE_SPACE.search(text):
-            return self._encode([text])[0]
-        pieces, known = PIECE.findall(text), self.known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            missing = list(set(pieces).difference(known))
-        if len(known) + len(missing) > REMEMBERED:
-            known.clear()
-            missing = list(set(pieces))
-        known.update(zip(missing, self._encode(missing)))
-        return b"".join(map(known.__getitem__, pieces))
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces; all new words are encoded as one text and told apart by their border tokens."""
+        new = set(pieces).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:  # forget what was not used since the last time
+            self.known, self.older, new = {}, self.known, set(pieces)
+        back = [p for p in new if p in self.older]
+        self.known.update((p, self.older[p]) for p in back)
+        new.difference_update(back)
+        words = [p for p in new if WORD.fullmatch(p)]
+        ids = self.encode("".join(words))
+        at = np.flatnonzero(self.border[ids])
+        ends = 4 * (at + 1 if self.suffix else np.append(at, len(ids))[1:])
+        if len(ends) == len(words):
+            every = ids.tobytes()
+            self.known.update((w, every[a:b]) for w, a, b in zip(words, [0, *ends.tolist()], ends.tolist()))
+            new.difference_update(words)
+        self.known.update((p, self.encode(p).tobytes()) for p in new)
+
+    def text(self, text: str) -> bytes:
+        """Ids of one text, encoded in pieces where that cannot change them."""
+        if not text.isascii() and WIDE_SPACE.search(text) or any(t in text for t in self.special):
+            return self.encode(text).tobytes()
+        pieces = PIECE.findall(text)
+        self.learn(pieces)
+        return b"".join(map(self.known.__getitem__, pieces))
+
+    def __call__(self, texts: pa.Array, end: int | None = None) -> pa.ListArray:
+        """Ids of every text of an Arrow array (missing: empty), each followed by ``end`` if given."""
+        nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+        texts = pc.fill_null(texts.cast(pa.large_string()), nothing)
+        uneven = pc.match_substring_regex(texts, self.uneven)
+        rows = pc.split_pattern(pc.binary_join_element_wise(pc.if_else(uneven, nothing, texts), nothing, space), " ")
+        starts = rows.offsets.to_numpy()
+        words = rows.flatten().dictionary_encode()
+        names = words.dictionary.to_pylist()
+        pieces = PIECE.findall(" " + " ".join(filter(None, names)))
+        self.learn(pieces)
+        found = list(map(self.known.__getitem__, pieces))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        opening = np.flatnonzero(np.fromiter((p[0] == " " for p in pieces), bool, len(pieces)))
+        sizes = np.add.reduceat(sizes, opening) if len(opening) else sizes
+        # The empty word after a text's last space stands for the end.  A text's first word has no space before it;
+        # an uneven text stands there whole.
+        more = [b"" if end is None else end.to_bytes(4, "little")]
+        more += map(self.text, pc.if_else(uneven, texts, pc.list_element(rows, 0)).to_pylist()) if len(rows) else []
+        order = np.cumsum([n != "" for n in names]) - 1
+        order[[n == "" for n in names]] = len(sizes)
+        places = order[words.indices.to_numpy()]
+        places[starts[:-1]] = len(sizes) + np.arange(1, len(more))
+        sizes = np.concatenate([[0], sizes, np.fromiter(map(len, more), np.int64, len(more)) // 4])
+        ids = pa.LargeListArray.from_arrays(np.cumsum(sizes), np.frombuffer(b"".join(found + more), "<u4")).take(pa.array(places))
+        return pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[starts], ids.values)
 
 
 def share_vocabulary(spark: SparkSession, path: str):
