@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.llm import (class_model, cotraining, exact_dedup, features, licenses, mixing, ngram_join,
-                            packing, quality_rules, secrets, token_files)
+                            packing, quality_rules, secrets, token_counts, token_files, vector_codes)
 from trendspark.llm.tokens import default_vocabulary
 from trendspark.session import scratch_path
 from trendspark.sources.tables import table_path
@@ -33,6 +33,16 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_index(spark, path)
 
 
+def text_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and which exceed 2048."""
+    return token_counts.count_tokens(documents(spark, data_dir), default_vocabulary("word_bpe_49k.json"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, with the error it brings."""
+    return vector_codes.compress(spark.read.parquet(table_path(data_dir, "embeddings"))).drop("label")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word n-grams agree to 90 percent."""
     return ngram_join.link_documents(documents(spark, data_dir), width=3, percent=90)

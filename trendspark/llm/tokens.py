@@ -75,27 +75,36 @@ class Encoder:
         self.learn(pieces)
         return b"".join(map(self.known.__getitem__, pieces))
 
-    def __call__(self, texts: pa.Array, end: int | None = None) -> pa.ListArray:
-        """Ids of every text of an Arrow array (missing: empty), each followed by ``end`` if given."""
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, list[str]]:
+        """Each text's place among all words, these words, and what stands for each text's first word.
+
+        That is the word itself, as no space is before it, or the whole text where it cannot be cut at
+        spaces.  The last word of a text is always an empty one.
+        """
         nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
         texts = pc.fill_null(texts.cast(pa.large_string()), nothing)
         uneven = pc.match_substring_regex(texts, self.uneven)
         rows = pc.split_pattern(pc.binary_join_element_wise(pc.if_else(uneven, nothing, texts), nothing, space), " ")
-        starts = rows.offsets.to_numpy()
-        words = rows.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
-        pieces = PIECE.findall(" " + " ".join(filter(None, names)))
+        first = pc.if_else(uneven, texts, pc.list_element(rows, 0)).to_pylist() if len(rows) else []
+        return rows.offsets.to_numpy(), rows.flatten().dictionary_encode(), first
+
+    def words(self, names: list[str]) -> tuple[list[bytes], np.ndarray]:
+        """Ids of words that follow a space, piece by piece, and the number of ids of each word."""
+        pieces = PIECE.findall(" " + " ".join(names)) if names else []
         self.learn(pieces)
         found = list(map(self.known.__getitem__, pieces))
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         opening = np.flatnonzero(np.fromiter((p[0] == " " for p in pieces), bool, len(pieces)))
-        sizes = np.add.reduceat(sizes, opening) if len(opening) else sizes
-        # The empty word after a text's last space stands for the end.  A text's first word has no space before it;
-        # an uneven text stands there whole.
-        more = [b"" if end is None else end.to_bytes(4, "little")]
-        more += map(self.text, pc.if_else(uneven, texts, pc.list_element(rows, 0)).to_pylist()) if len(rows) else []
-        order = np.cumsum([n != "" for n in names]) - 1
-        order[[n == "" for n in names]] = len(sizes)
+        return found, np.add.reduceat(sizes, opening) if names else sizes
+
+    def __call__(self, texts: pa.Array, end: int | None = None) -> pa.LargeListArray:
+        """Ids of every text of an Arrow array (missing: empty), each followed by ``end`` if given."""
+        starts, words, first = self.split(texts)
+        names = words.dictionary.to_pylist()
+        found, sizes = self.words(list(filter(None, names)))
+        more = [b"" if end is None else end.to_bytes(4, "little"), *map(self.text, first)]
+        blank = np.array([not n for n in names], bool)
+        order = np.where(blank, len(sizes), np.cumsum(~blank) - 1)
         places = order[words.indices.to_numpy()]
         places[starts[:-1]] = len(sizes) + np.arange(1, len(more))
         sizes = np.concatenate([[0], sizes, np.fromiter(map(len, more), np.int64, len(more)) // 4])

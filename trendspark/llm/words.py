@@ -85,16 +85,16 @@ def window_keys(codes: np.ndarray, width: int) -> np.ndarray:
 
 
 def sum_counts(df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int,
-               part: int = 1 << 14) -> np.ndarray:
+               part: int = 1 << 14, kind: type = np.int32) -> np.ndarray:
     """Add up an array of ``size`` counts, fixed whatever the data, over all partitions.
 
     ``count`` makes a partition's array from its batches; the arrays are added in parts
-    on the executors, and only the sum comes to the driver.
+    on the executors, and only the sum comes to the driver.  ``kind`` holds one partition's counts.
     """
     schema = "part int, counts binary"
 
     def send(batches):
-        counts = np.asarray(count(batches)).astype(np.int32)  # one partition's
+        counts = np.asarray(count(batches)).astype(kind)  # one partition's
         parts = [k for k in range(0, size, part) if counts[k : k + part].any()]
         yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()),
                                           "counts": pa.array([counts[k : k + part].tobytes() for k in parts], pa.binary())})
@@ -103,7 +103,7 @@ def sum_counts(df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.nda
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts, kind).astype(np.int64)
         yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()),
                                           "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
 
