@@ -6,13 +6,14 @@ their sets' Jaccard similarity reaches a threshold.  The join is exact:
 1. Sets are ordered from rare to frequent n-grams.  A set's head is its first
    ``n - ceil(t * n) + SHARED`` n-grams.  The heads of two sets that link have
    ``SHARED`` n-grams in common (all that must be shared, if that is fewer).
-2. Equal sets are joined into one.  Similar sets (equal smallest hash) form
-   groups of bounded size.  The matrix lists, for each n-gram, the groups whose
-   union of heads holds it, with the range of their set sizes.
-3. A set whose head meets a group's union of heads in fewer n-grams overlaps
-   every member too little to link, so only the other groups are opened.  Only the sets
-   of opened groups are built again from their texts, and compared block by block.
-4. A block returns a spanning forest of its links; connected components follow.
+2. Equal sets are joined into one.  Each set is compared with the first set that holds any of its
+   head's n-grams, where enough are shared.  So a large group of near copies is linked to few of its sets instead of pair by pair.
+3. Sets linked so far need no comparison with each other and form groups of bounded size.
+   The matrix lists, for each n-gram, the groups whose union of heads holds it, with the range of their set sizes.
+4. A set whose head meets a group's union of heads in fewer n-grams overlaps
+   every member too little to link, so only the other groups are opened.
+5. Only sets to be compared are built again from their texts, and compared block by block.  A block
+   returns a spanning forest of its links; connected components follow.
 
 The frequency order comes from a counting sketch of fixed size over all documents; its
 errors cost time, never links.
@@ -61,22 +62,21 @@ def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _heads(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per document: set size, digest, smallest key and the head of the set."""
+    """Per document: set size, digest and the head of the set."""
     def head(batch):
         hashes = WordHashes()
-        sizes, digests, lows, heads = [], [], [], []
+        sizes, digests, heads = [], [], []
         for text in batch["text"].to_pylist():
             keys = ngram_set(text, width, hashes)
             n = len(keys)
             sizes.append(n)
             digests.append(xxhash.xxh3_128_digest(keys.tobytes()) if n else None)
-            lows.append(int(keys[0].astype(np.int64)) if n else None)
             ranks = (levels[keys % np.uint64(SKETCH)].astype(np.uint64) << np.uint64(57)) | (keys >> np.uint64(7))
             most = n - -(-percent * n // 100) + SHARED
             heads.append(np.sort(ranks)[: most if n else 0].astype(np.int64))
-        return {"doc_id": batch["doc_id"], "n": sizes, "digest": digests, "low": lows, "head": heads}
+        return {"doc_id": batch["doc_id"], "n": sizes, "digest": digests, "head": heads}
 
-    return map_batches(docs, head, "doc_id long, n long, digest binary, low long, head array<long>")
+    return map_batches(docs, head, "doc_id long, n long, digest binary, head array<long>")
 
 
 def _forest(ids: list[int], probes: list[np.ndarray], others: list[int], members: list[np.ndarray],
@@ -111,11 +111,9 @@ def _forest(ids: list[int], probes: list[np.ndarray], others: list[int], members
 
 def _compare(percent: int):
     """Reads blocks (sorted by group and block) and compares the two roles in each."""
-    def finish(key, block):
+    def finish(block):
         probes, members = block
-        if key and key[1] == 0:  # a group's own members are compared in its first block
-            probes = probes + members
-        if probes and len(probes) + len(members) > 2 - bool(block[0]):
+        if probes and members:
             (ids, probes), (others, members) = zip(*probes), zip(*members)
             src, dst = _forest(list(ids), list(probes), list(others), list(members), percent)
             if src:
@@ -126,50 +124,22 @@ def _compare(percent: int):
         for batch in batches:
             for key, part, role, doc_id, keys in zip(*(batch[c].to_pylist() for c in ("group", "block", "role", "doc_id", "keys"))):
                 if (key, part) != current:
-                    yield from finish(current, block)
+                    yield from finish(block)
                     current, block = (key, part), ([], [])
                 block[role].append((doc_id, np.frombuffer(keys, np.uint64)))
-        yield from finish(current, block)
+        yield from finish(block)
 
     return run
 
 
-def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: ``n_shingles`` and ``component_id``, the smallest id reachable by links.
-
-    ``width`` is the number of words in an n-gram, ``percent`` the least
-    Jaccard similarity of linked documents.
-    """
-    spark = docs.sparkSession
-    texts = text_bytes(docs, F.col("doc_id").cast("long").alias("doc_id"))
-    heads = write_table(_heads(texts, width, percent, frequency_levels(texts, width)), scratch_path(spark, "heads"))
-    classes = heads.where("digest is not null").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n", "low"), "doc_id").alias("first"))
-    classes = write_table(classes.select("digest", "first.*"), scratch_path(spark, "classes"))
-
-    in_group = classes.groupBy("low").agg(F.count("*").alias("similar"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("similar") / GROUP))
-    sets = write_table(classes.join(in_group, "low").select(
-        "doc_id", "n", F.xxhash64("low", part).alias("group")), scratch_path(spark, "sets"))
-
-    entries = (heads.select("doc_id", "head").join(sets, "doc_id")
-               .select("doc_id", "n", "group", F.explode("head").alias("gram")).repartition("gram"))
-    matrix = entries.groupBy("gram", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    opened = (entries.alias("p").join(matrix.alias("m"), (F.col("p.gram") == F.col("m.gram"))
-                                      & (F.col("m.group") > F.col("p.group"))
-                                      & (F.col("m.least") * percent <= F.col("p.n") * 100)
-                                      & (F.col("p.n") * percent <= F.col("m.most") * 100))
-              .groupBy("p.doc_id", "m.group").agg(F.count("*").alias("shared"), F.first("p.n").alias("n"))
-              .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)))
-              .select("doc_id", "group"))
+def _links(texts: DataFrame, opened: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between sets and the members of the groups that they open, as ``src`` and ``dst``."""
+    spark = texts.sparkSession
     opened = write_table(opened, scratch_path(spark, "opened"))
-
-    probing = opened.groupBy("group").agg(F.count("*").alias("probing"))
-    blocks = (sets.groupBy("group").agg(F.count("*").alias("members")).join(probing, "group", "left")
-              .where("probing is not null or members > 1")
-              .select("group", F.ceil(F.coalesce("probing", F.lit(1)) / GROUP).cast("int").alias("blocks")))
+    blocks = opened.groupBy("group").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
     probes = opened.join(blocks, "group").select(
         "doc_id", "group", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), F.lit(0).alias("role"))
-    members = sets.join(blocks, "group").select(
+    members = members.join(blocks, "group").select(
         "doc_id", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("role"))
     places = write_table(probes.unionByName(members), scratch_path(spark, "places"))
 
@@ -187,9 +157,52 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     contents = map_batches(texts.withColumn("bit", bit), build, "doc_id long, keys binary")
     links = (places.join(contents, "doc_id").repartition("group", "block").sortWithinPartitions("group", "block")
              .mapInArrow(_compare(percent), "src long, dst long").distinct())
-    links = write_table(links, scratch_path(spark, "links"))
-    found = components(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                       .unionByName(links.select("src", F.col("src").alias("dst"))))
+    return write_table(links, scratch_path(spark, "links"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component`` of every linked document."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return components(both.unionByName(links.select("src", F.col("src").alias("dst")))).withColumnRenamed("tag", "doc_id")
+
+
+def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+
+    ``width`` is the number of words in an n-gram, ``percent`` the least
+    Jaccard similarity of linked documents.
+    """
+    spark = docs.sparkSession
+    texts = text_bytes(docs, F.col("doc_id").cast("long").alias("doc_id"))
+    heads = write_table(_heads(texts, width, percent, frequency_levels(texts, width)), scratch_path(spark, "heads"))
+    classes = heads.where("digest is not null").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n", "head"), "doc_id").alias("first"))
+    classes = write_table(classes.select("digest", "first.*"), scratch_path(spark, "classes"))
+    enough = F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
+
+    entries = classes.select("doc_id", "n", F.explode("head").alias("gram"))
+    firsts = entries.groupBy("gram").agg(F.min("doc_id").alias("group"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
+    opened = (entries.join(firsts, "gram").where(F.col("group") != F.col("doc_id"))
+              .groupBy("doc_id", "group").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(enough).select("doc_id", "group"))
+    near = _links(texts, opened, classes.select("doc_id", F.col("doc_id").alias("group")), width, percent)
+
+    clustered = classes.drop("digest").join(_components(near), "doc_id", "left").withColumn("cluster", F.coalesce("component", "doc_id"))
+    large = clustered.groupBy("cluster").agg(F.count("*").alias("similar")).where(F.col("similar") > GROUP)
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.coalesce("similar", F.lit(1)) / GROUP))
+    sets = write_table(clustered.join(large, "cluster", "left").select(
+        "doc_id", "n", "head", "cluster", F.xxhash64("cluster", part).alias("group")), scratch_path(spark, "sets"))
+
+    entries = sets.select("doc_id", "n", "cluster", F.explode("head").alias("gram")).repartition("gram")
+    matrix = (sets.select("n", "cluster", "group", F.explode("head").alias("gram"))
+              .groupBy("gram", "cluster", "group").agg(F.min("n").alias("least"), F.max("n").alias("most")))
+    opened = (entries.alias("p").join(matrix.alias("m"), (F.col("p.gram") == F.col("m.gram"))
+                                      & (F.col("m.cluster") > F.col("p.cluster"))
+                                      & (F.col("m.least") * percent <= F.col("p.n") * 100)
+                                      & (F.col("p.n") * percent <= F.col("m.most") * 100))
+              .groupBy("p.doc_id", "m.group").agg(F.count("*").alias("shared"), F.first("p.n").alias("n"))
+              .where(enough).select("doc_id", "group"))
+    far = _links(texts, opened, sets.select("doc_id", "group"), width, percent)
+
+    found = _components(near.unionByName(far)).withColumnRenamed("doc_id", "first_id")
     return (heads.select("doc_id", "n", "digest").join(classes.select("digest", F.col("doc_id").alias("first_id")), "digest", "left")
-            .join(found.select(F.col("tag").alias("first_id"), "component"), "first_id", "left")
+            .join(found, "first_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")))
