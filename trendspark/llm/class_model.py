@@ -10,8 +10,8 @@ distinct word (told apart by a 64-bit hash) chooses its own class by its own nei
 texts; these choices are made on the executors and stored by chunk.
 
 Texts are stored once as chunks of word numbers with a dictionary of their words.
-Word totals are found by a shuffle of these dictionaries, not of the tokens,
-and return to their chunks for scoring.
+Word totals are found by a shuffle of these dictionaries, not of the tokens: each chunk deals its words
+to parts, every part adds up its own words, and the totals return to their chunks for scoring.
 
 Defined cases: a missing or empty text is its end token alone; all unseen words are one event,
 with the share that words seen once have in the training texts; without training texts this event
@@ -27,8 +27,9 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.llm.words import Numbering, map_batches, sum_counts, text_bytes
@@ -70,6 +71,43 @@ def number_words(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
                        "words array<binary>, counts array<long>").withColumn("chunk", F.monotonically_increasing_id())
 
 
+def word_parts(chunks: DataFrame) -> int:
+    """Parts into which the distinct words are dealt, so that one part's words fit into a task."""
+    return WORD_PARTS * (1 + chunks.count() // 1000)
+
+
+def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
+    """For each chunk and part: the places of its words in the chunk and their counts in all training texts.
+
+    One row of each part also has the part's numbers of training tokens, of words in them and of words seen once.
+    """
+    def deal(batches):
+        for batch in batches:
+            for chunk, hashes, words, counts in zip(*(batch[c] for c in ("chunk", "hashes", "words", "counts"))):
+                part = (np.frombuffer(hashes.as_py(), "<u8") >> np.uint64(32)).astype(np.int64) % parts
+                order = np.argsort(part, kind="stable")
+                numbers, starts = np.unique(part[order], return_index=True)
+                ends = np.append(starts, len(order)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(numbers, pa.int32()), pa.array([chunk.as_py()] * len(numbers), pa.int64()),
+                    pa.array([x.astype("<i4").tobytes() for x in np.split(order, starts[1:])], pa.binary()),
+                    *(pa.ListArray.from_arrays(pa.array(ends), x.values.take(pa.array(order))) for x in (words, counts))],
+                    ["part", "chunk", "places", "words", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        words = rows["words"].combine_chunks()
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())[:-1]
+        number = words.flatten().dictionary_encode().indices.to_numpy()
+        totals = np.bincount(number, rows["counts"].combine_chunks().flatten().to_numpy()).astype("<i8")
+        sums = [[n] + [0] * (len(ends)) for n in (totals.sum(), (totals > 0).sum(), (totals == 1).sum())]
+        return pa.table([rows["chunk"], rows["places"], pa.array([x.tobytes() for x in np.split(totals[number], ends)], pa.binary()),
+                         *(pa.array(x, pa.int64()) for x in sums)], ["chunk", "places", "totals", "tokens", "known", "once"])
+
+    return (chunks.select("chunk", "hashes", "words", "counts")
+            .mapInArrow(deal, "part int, chunk long, places binary, words array<binary>, counts array<long>")
+            .groupBy("part").applyInArrow(add, "chunk long, places binary, totals binary, tokens long, known long, once long"))
+
+
 def _training_buckets(batches):
     """Each chunk's training tokens as buckets; every text starts after an end token."""
     for batch in batches:
@@ -141,7 +179,7 @@ def choose_classes(chunks: DataFrame, assigned: np.ndarray, steps: np.ndarray, s
     A word that no training text holds gets the number after the last class.
     """
     spark, classes = chunks.sparkSession, len(steps)
-    width, parts = 2 * classes, WORD_PARTS * (1 + chunks.count() // 1000)
+    width, parts = 2 * classes, word_parts(chunks)
     slim = chunks.select("chunk", "hashes", "ids", "sizes", "held")
 
     def neighbours(start: np.ndarray | None):
@@ -228,12 +266,8 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
     with _shuffles_end_with_their_query(spark):
         chunks = write_table(number_words(texts, folds, held_out), scratch_path(spark, "chunks"))
 
-        entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
-        word = Window.partitionBy("entry.words")
-        totals = write_table(entries.select("chunk", "place", F.sum("entry.counts").over(word).alias("total"),
-                                            (F.min("chunk").over(word) == F.col("chunk")).alias("first")), scratch_path(spark, "totals"))
-        tokens, known, once = totals.where("first").agg(
-            F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0), F.count_if(F.col("total") == 1)).first()
+        totals = write_table(word_totals(chunks, word_parts(chunks)), scratch_path(spark, "totals"))
+        tokens, known, once = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known", "once"))).first()
 
         own, steps = choose_classes(chunks, *exchange_classes(chunks, classes, sweeps), sweeps)
 
@@ -246,10 +280,11 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
     def rate(batch):
         out = {c: [] for c in ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")}
         for doc_ids, sizes, held, ids, chosen, found in zip(*(batch[c].to_pylist() for c in ("doc_ids", "sizes", "held", "ids", "chosen", "found"))):
-            totals = np.empty(len(found), np.int64)
-            totals[[x["place"] for x in found]] = [x["total"] for x in found]
+            totals = np.empty(sum(len(x["places"]) for x in found) // 4, np.int64)
+            for x in found:
+                totals[np.frombuffer(x["places"], "<i4")] = np.frombuffer(x["totals"], "<i8")
             ids = np.frombuffer(ids, "<u4")
-            group = _own_classes(len(found), chosen)[ids]
+            group = _own_classes(len(totals), chosen)[ids]
             count = totals[ids]
             before = np.concatenate([group[-1:], group[:-1]])  # texts end with END
             chance = (1 - unseen) * count * (moves[before, group] + (1 - weight) / max(tokens, 1))
@@ -262,7 +297,7 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
             out["score"] += np.add.reduceat(np.log10(np.where(count > 0, chance, unseen)), starts).tolist()
         return out
 
-    found = totals.groupBy("chunk").agg(F.collect_list(F.struct("place", "total")).alias("found"))
+    found = totals.groupBy("chunk").agg(F.collect_list(F.struct("places", "totals")).alias("found"))
     scored = map_batches(chunks.select("chunk", "doc_ids", "sizes", "held", "ids").join(found, "chunk").join(own, "chunk"), rate,
-                         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+                         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double", rows=1)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
