@@ -21,23 +21,22 @@ has probability one, and the word after an unseen one is judged by its plain fre
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.llm.shuffles import shuffles_end_with_their_query
 from trendspark.llm.words import Numbering, map_batches, sum_counts, text_bytes
 from trendspark.plans.common import write_table
 from trendspark.session import scratch_path
 
 END = b"\n"  # no word holds a line end
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 BUCKETS = 1 << 16
 PARTS = 4  # a round tries a quarter of the words
 WORD_PARTS = 64  # parts of the distinct words for each 1000 chunks
@@ -111,7 +110,7 @@ def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
 def _training_buckets(batches):
     """Each chunk's training tokens as buckets; every text starts after an end token."""
     for batch in batches:
-        for ids, hashes, sizes, held in zip(*(batch[c].to_pylist() for c in ("ids", "hashes", "sizes", "held"))):
+        for ids, hashes, sizes, held in ([x.as_py() for x in row] for row in zip(*(batch[c] for c in ("ids", "hashes", "sizes", "held")))):
             tokens = (np.frombuffer(hashes, "<u8") % BUCKETS).astype(np.int64)[np.frombuffer(ids, "<u4")]
             yield tokens[~np.repeat(held, sizes)]
 
@@ -166,7 +165,7 @@ def _own_classes(n: int, chosen: list[dict]) -> np.ndarray:
 def _training_places(batches, start: np.ndarray | None):
     """Each chunk with its word hashes, its words' present classes, and its training tokens with the token before each."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
             hashes, ids = np.frombuffer(row["hashes"], "<u8"), np.frombuffer(row["ids"], "<u4").astype(np.int64)
             own = _own_classes(len(hashes), row["chosen"]) if start is None else start[hashes % BUCKETS]
             tokens = ids[~np.repeat(row["held"], row["sizes"])]
@@ -241,21 +240,6 @@ def choose_classes(chunks: DataFrame, assigned: np.ndarray, steps: np.ndarray, s
     return own, steps
 
 
-@contextmanager
-def _shuffles_end_with_their_query(spark: SparkSession) -> Iterator[None]:
-    """Remove each query's shuffle files when it ends; else those of all sweeps stay on disk together."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32, sweeps: int = 2, weight: float = 0.95) -> DataFrame:
     """Score every text with a model learned from all but one fold of the documents.
 
@@ -263,7 +247,7 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
     """
     spark = docs.sparkSession
     texts = text_bytes(docs, F.col("doc_id").cast("long").alias("doc_id"))
-    with _shuffles_end_with_their_query(spark):
+    with shuffles_end_with_their_query(spark):
         chunks = write_table(number_words(texts, folds, held_out), scratch_path(spark, "chunks"))
 
         totals = write_table(word_totals(chunks, word_parts(chunks)), scratch_path(spark, "totals"))

@@ -8,7 +8,8 @@ their sets' Jaccard similarity reaches a threshold.  The join is exact:
    ``SHARED`` n-grams in common (all that must be shared, if that is fewer).
 2. Equal sets are joined into one.  Each set is compared with the first set that holds any of its
    head's n-grams, where enough are shared.  So a large group of near copies is linked to few of its sets instead of pair by pair.
-3. Sets linked so far need no comparison with each other and form groups of bounded size.
+3. Sets linked so far need no comparison with each other.  They form groups of bounded size, and so do the
+   other sets with an equal smallest n-gram.
    The matrix lists, for each n-gram, the groups whose union of heads holds it, with the range of their set sizes.
 4. A set whose head meets a group's union of heads in fewer n-grams overlaps
    every member too little to link, so only the other groups are opened.
@@ -31,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.llm.shuffles import shuffles_end_with_their_query
 from trendspark.llm.words import WordHashes, map_batches, sum_counts, text_bytes, window_keys
 from trendspark.operators.graph import components
 from trendspark.plans.common import write_table
@@ -62,21 +64,22 @@ def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _heads(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per document: set size, digest and the head of the set."""
+    """Per document: set size, digest, smallest key and the head of the set."""
     def head(batch):
         hashes = WordHashes()
-        sizes, digests, heads = [], [], []
+        sizes, digests, lows, heads = [], [], [], []
         for text in batch["text"].to_pylist():
             keys = ngram_set(text, width, hashes)
             n = len(keys)
             sizes.append(n)
             digests.append(xxhash.xxh3_128_digest(keys.tobytes()) if n else None)
+            lows.append(int(keys[0].astype(np.int64)) if n else None)
             ranks = (levels[keys % np.uint64(SKETCH)].astype(np.uint64) << np.uint64(57)) | (keys >> np.uint64(7))
             most = n - -(-percent * n // 100) + SHARED
             heads.append(np.sort(ranks)[: most if n else 0].astype(np.int64))
-        return {"doc_id": batch["doc_id"], "n": sizes, "digest": digests, "head": heads}
+        return {"doc_id": batch["doc_id"], "n": sizes, "digest": digests, "low": lows, "head": heads}
 
-    return map_batches(docs, head, "doc_id long, n long, digest binary, head array<long>")
+    return map_batches(docs, head, "doc_id long, n long, digest binary, low long, head array<long>")
 
 
 def _forest(ids: list[int], probes: list[np.ndarray], others: list[int], members: list[np.ndarray],
@@ -173,9 +176,19 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Jaccard similarity of linked documents.
     """
     spark = docs.sparkSession
+    with shuffles_end_with_their_query(spark):
+        heads, classes, found = _linked(docs, width, percent)
+    return (heads.select("doc_id", "n", "digest").join(classes.select("digest", F.col("doc_id").alias("first_id")), "digest", "left")
+            .join(found, "first_id", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")))
+
+
+def _linked(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents, the first of each distinct set, and the components of these (``first_id``, ``component``)."""
+    spark = docs.sparkSession
     texts = text_bytes(docs, F.col("doc_id").cast("long").alias("doc_id"))
     heads = write_table(_heads(texts, width, percent, frequency_levels(texts, width)), scratch_path(spark, "heads"))
-    classes = heads.where("digest is not null").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n", "head"), "doc_id").alias("first"))
+    classes = heads.where("digest is not null").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n", "low", "head"), "doc_id").alias("first"))
     classes = write_table(classes.select("digest", "first.*"), scratch_path(spark, "classes"))
     enough = F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
 
@@ -185,24 +198,26 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
               .groupBy("doc_id", "group").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(enough).select("doc_id", "group"))
     near = _links(texts, opened, classes.select("doc_id", F.col("doc_id").alias("group")), width, percent)
 
-    clustered = classes.drop("digest").join(_components(near), "doc_id", "left").withColumn("cluster", F.coalesce("component", "doc_id"))
-    large = clustered.groupBy("cluster").agg(F.count("*").alias("similar")).where(F.col("similar") > GROUP)
+    family = F.coalesce(F.xxhash64(F.lit("linked"), "component"), F.xxhash64("low"))
+    similar = classes.drop("digest").join(_components(near), "doc_id", "left").withColumn("family", family)
+    large = similar.groupBy("family").agg(F.count("*").alias("similar")).where(F.col("similar") > GROUP)
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.coalesce("similar", F.lit(1)) / GROUP))
-    sets = write_table(clustered.join(large, "cluster", "left").select(
-        "doc_id", "n", "head", "cluster", F.xxhash64("cluster", part).alias("group")), scratch_path(spark, "sets"))
+    group = F.xxhash64("family", part)
+    sets = write_table(similar.join(large, "family", "left").select(
+        "doc_id", "n", "head", group.alias("group"), F.when(F.col("component").isNull(), group).otherwise(F.col("family")).alias("linked")),
+        scratch_path(spark, "sets"))
 
-    entries = sets.select("doc_id", "n", "cluster", F.explode("head").alias("gram")).repartition("gram")
-    matrix = (sets.select("n", "cluster", "group", F.explode("head").alias("gram"))
-              .groupBy("gram", "cluster", "group").agg(F.min("n").alias("least"), F.max("n").alias("most")))
+    entries = sets.select("doc_id", "n", "group", "linked", F.explode("head").alias("gram")).repartition("gram")
+    matrix = entries.groupBy("gram", "group", "linked").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     opened = (entries.alias("p").join(matrix.alias("m"), (F.col("p.gram") == F.col("m.gram"))
-                                      & (F.col("m.cluster") > F.col("p.cluster"))
+                                      & (F.col("m.group") > F.col("p.group")) & (F.col("m.linked") != F.col("p.linked"))
                                       & (F.col("m.least") * percent <= F.col("p.n") * 100)
                                       & (F.col("p.n") * percent <= F.col("m.most") * 100))
               .groupBy("p.doc_id", "m.group").agg(F.count("*").alias("shared"), F.first("p.n").alias("n"))
               .where(enough).select("doc_id", "group"))
+    alike = sets.where("linked = group")  # sets in a group that no links hold together open their own group
+    several = alike.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group")
+    opened = opened.unionByName(alike.join(several, "group").select("doc_id", "group"))
     far = _links(texts, opened, sets.select("doc_id", "group"), width, percent)
 
-    found = _components(near.unionByName(far)).withColumnRenamed("doc_id", "first_id")
-    return (heads.select("doc_id", "n", "digest").join(classes.select("digest", F.col("doc_id").alias("first_id")), "digest", "left")
-            .join(found, "first_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")))
+    return heads, classes, _components(near.unionByName(far)).withColumnRenamed("doc_id", "first_id")
