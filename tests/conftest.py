@@ -71,6 +71,6 @@ def duck_for(data_dir: str):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for name in ("trending_snapshots", "stopwords", "topic_records", "tweet_dump", "user_dump",
-                 "geo_dump"):
+                 "geo_dump", "events"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con

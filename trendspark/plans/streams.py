@@ -105,6 +105,17 @@ def stream_hourly_record_counts(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(f"{base}/hourly")
 
 
+def stream_user_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's visits, republished after every micro-batch; open and past visits stay in state for late events."""
+    prepare(spark)
+    base = output_path(spark, "stream_user_sessions", out_dir)
+    events = stream_source(spark, tables.table_path(data_dir, "events"), schemas.EVENT, max_files_per_trigger)
+    J.run(J.sessions_stream(events).writeStream.outputMode("complete").foreachBatch(J.table_writer(f"{base}/sessions")),
+          f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/sessions")
+
+
 def stream_dedup_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """First copy of each (partition, value) only, seen values kept in state."""

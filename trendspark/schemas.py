@@ -75,6 +75,14 @@ DUMP_LINE = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# What a user did, with free-form properties.
+EVENT = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+])
+
 KEYWORDS = T.StructType([
     T.StructField("year", T.StringType()),
     T.StructField("word", T.StringType()),

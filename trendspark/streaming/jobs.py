@@ -60,6 +60,17 @@ def hourly_counts_stream(records: DataFrame, keywords: Iterable[str] = R.WATCHED
                     "records", "matching"))
 
 
+def sessions_stream(events: DataFrame, pause: str = "6 hours") -> DataFrame:
+    """Visits of each user, separated by pauses; without a watermark, so that late events extend and join visits."""
+    gap = f"{pause} -1 microseconds"  # Spark joins windows that touch; an event a full pause later starts a new visit
+    visit = F.session_window("ts", gap)
+    return (events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).groupBy(visit.alias("visit"), "user_id")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+                 F.size(F.collect_set("event_type")).cast("long").alias("event_types"))
+            .select("user_id", F.col("visit.start").alias("session_start"),
+                    (F.col("visit.end") - F.expr(f"INTERVAL '{gap}'")).alias("session_end"), "events", "purchases", "event_types"))
+
+
 def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)
     if state.exists:
