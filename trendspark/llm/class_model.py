@@ -42,6 +42,17 @@ PARTS = 4  # a round tries a quarter of the words
 WORD_PARTS = 64  # parts of the distinct words for each 1000 chunks
 
 
+def pack_numbers(ids: np.ndarray) -> bytes:
+    """Word numbers compressed byte by byte of their places; they cross the network in every sweep."""
+    return pa.compress(ids.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_numbers(data: bytes, sizes: list[int]) -> np.ndarray:
+    """The word numbers of a chunk whose texts have the given ``sizes``."""
+    places = np.frombuffer(pa.decompress(data, decompressed_size=4 * sum(sizes), codec="zstd"), "u1").reshape(4, -1)
+    return np.ascontiguousarray(places.T).view("<u4").ravel()
+
+
 def number_words(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
     """Chunks of texts as word numbers, with each chunk's words and their training counts."""
     def chunk(texts: list[tuple[int, bytes]]):
@@ -51,7 +62,7 @@ def number_words(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
         learn = np.concatenate([x for x, h in zip(ids, held) if not h] or [np.empty(0, np.int64)])
         words = list(number.table)
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], "<u8")
-        return ([d for d, _ in texts], [len(x) for x in ids], held, np.concatenate(ids).astype("<u4").tobytes(),
+        return ([d for d, _ in texts], [len(x) for x in ids], held, pack_numbers(np.concatenate(ids)),
                 hashes.tobytes(), words, np.bincount(learn, minlength=len(words)))
 
     def split(batch):
@@ -111,7 +122,7 @@ def _training_buckets(batches):
     """Each chunk's training tokens as buckets; every text starts after an end token."""
     for batch in batches:
         for ids, hashes, sizes, held in ([x.as_py() for x in row] for row in zip(*(batch[c] for c in ("ids", "hashes", "sizes", "held")))):
-            tokens = (np.frombuffer(hashes, "<u8") % BUCKETS).astype(np.int64)[np.frombuffer(ids, "<u4")]
+            tokens = (np.frombuffer(hashes, "<u8") % BUCKETS).astype(np.int64)[unpack_numbers(ids, sizes)]
             yield tokens[~np.repeat(held, sizes)]
 
 
@@ -166,7 +177,7 @@ def _training_places(batches, start: np.ndarray | None):
     """Each chunk with its word hashes, its words' present classes, and its training tokens with the token before each."""
     for batch in batches:
         for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
-            hashes, ids = np.frombuffer(row["hashes"], "<u8"), np.frombuffer(row["ids"], "<u4").astype(np.int64)
+            hashes, ids = np.frombuffer(row["hashes"], "<u8"), unpack_numbers(row["ids"], row["sizes"]).astype(np.int64)
             own = _own_classes(len(hashes), row["chosen"]) if start is None else start[hashes % BUCKETS]
             tokens = ids[~np.repeat(row["held"], row["sizes"])]
             yield row["chunk"], hashes, own, tokens, np.concatenate([ids[-1:], tokens[:-1]])[: len(tokens)]  # texts end with END
@@ -267,7 +278,7 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
             totals = np.empty(sum(len(x["places"]) for x in found) // 4, np.int64)
             for x in found:
                 totals[np.frombuffer(x["places"], "<i4")] = np.frombuffer(x["totals"], "<i8")
-            ids = np.frombuffer(ids, "<u4")
+            ids = unpack_numbers(ids, sizes)
             group = _own_classes(len(totals), chosen)[ids]
             count = totals[ids]
             before = np.concatenate([group[-1:], group[:-1]])  # texts end with END
