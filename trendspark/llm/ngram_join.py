@@ -10,8 +10,10 @@ their sets' Jaccard similarity reaches a threshold.  The join is exact:
    groups of bounded size.  The matrix lists, for each n-gram, the groups whose
    union of heads holds it, with the range of their set sizes.
 3. A set whose head meets a group's union of heads in fewer n-grams overlaps
-   every member too little to link, so only the other groups are opened.  Only the sets
-   of opened groups are built again from their texts, and compared block by block.
+   every member too little to link, so only the other groups are opened.  Of two groups, the
+   sets of the smaller one probe the larger one, so that a large group of near copies does not
+   probe every small group beside it.  Only the sets of opened groups are built again from
+   their texts, and compared block by block.
 4. A block returns a spanning forest of its links; connected components follow.
 
 The frequency order comes from a counting sketch of fixed size over all documents; its
@@ -148,8 +150,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     in_group = classes.groupBy("low").agg(F.count("*").alias("similar"))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("similar") / GROUP))
-    sets = write_table(classes.join(in_group, "low").select(
-        "doc_id", "n", F.xxhash64("low", part).alias("group")), scratch_path(spark, "sets"))
+    # Group numbers rise with the group's size, so that the smaller of two groups probes.
+    group = F.shiftleft(F.log2("similar").cast("long"), 57) + F.shiftrightunsigned(F.xxhash64("low", part), 7)
+    sets = write_table(classes.join(in_group, "low").select("doc_id", "n", group.alias("group")), scratch_path(spark, "sets"))
 
     entries = (heads.select("doc_id", "head").join(sets, "doc_id")
                .select("doc_id", "n", "group", F.explode("head").alias("gram")).repartition("gram"))
