@@ -9,9 +9,10 @@ a fixed number of buckets, which settles the frequent words and the class transi
 distinct word (told apart by a 64-bit hash) chooses its own class by its own neighbours in all
 texts; these choices are made on the executors and stored by chunk.
 
-Texts are stored once as chunks of word numbers with a dictionary of their words.
+Texts are stored once as chunks of word numbers with a dictionary of their words in the order of their hashes.
 Word totals are found by a shuffle of these dictionaries, not of the tokens: each chunk deals its words
-to parts, every part adds up its own words, and the totals return to their chunks for scoring.
+to parts, every part adds up its own words, and the totals return to their chunks for scoring.  A part is a range
+of hashes, so what returns to a chunk from its parts, put end to end, is in the order of its words.
 
 Defined cases: a missing or empty text is its end token alone; all unseen words are one event,
 with the share that words seen once have in the training texts; without training texts this event
@@ -57,13 +58,15 @@ def number_words(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
     """Chunks of texts as word numbers, with each chunk's words and their training counts."""
     def chunk(texts: list[tuple[int, bytes]]):
         number = Numbering()
-        ids = [number([*text.lower().split(), END]) for _, text in texts]
+        seen = [number([*text.lower().split(), END]) for _, text in texts]
+        sizes = [len(x) for x in seen]
         held = [zlib.crc32(str(doc_id).encode()) % folds == held_out for doc_id, _ in texts]
-        learn = np.concatenate([x for x, h in zip(ids, held) if not h] or [np.empty(0, np.int64)])
         words = list(number.table)
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], "<u8")
-        return ([d for d, _ in texts], [len(x) for x in ids], held, pack_numbers(np.concatenate(ids)),
-                hashes.tobytes(), words, np.bincount(learn, minlength=len(words)))
+        order = np.argsort(hashes, kind="stable")
+        ids = np.argsort(order)[np.concatenate(seen)]
+        return ([d for d, _ in texts], sizes, held, pack_numbers(ids), hashes[order].tobytes(),
+                [words[k] for k in order], np.bincount(ids[~np.repeat(held, sizes)], minlength=len(words)))
 
     def split(batch):
         rows, texts, size = [], [], 0
@@ -86,23 +89,32 @@ def word_parts(chunks: DataFrame) -> int:
     return WORD_PARTS * (1 + chunks.count() // 1000)
 
 
+def part_starts(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part's words start among a chunk's words, and where the last part ends."""
+    part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+
+
+def join_parts(found: list[dict], column: str, kind: str) -> np.ndarray:
+    """The values of all words of a chunk, from those of its parts."""
+    return np.frombuffer(b"".join(x[column] for x in sorted(found, key=lambda x: x["part"])), kind)
+
+
 def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
-    """For each chunk and part: the places of its words in the chunk and their counts in all training texts.
+    """For each chunk and part: the counts of the chunk's words in all training texts.
 
     One row of each part also has the part's numbers of training tokens, of words in them and of words seen once.
     """
     def deal(batches):
         for batch in batches:
             for chunk, hashes, words, counts in zip(*(batch[c] for c in ("chunk", "hashes", "words", "counts"))):
-                part = (np.frombuffer(hashes.as_py(), "<u8") >> np.uint64(32)).astype(np.int64) % parts
-                order = np.argsort(part, kind="stable")
-                numbers, starts = np.unique(part[order], return_index=True)
-                ends = np.append(starts, len(order)).astype(np.int32)
+                starts = part_starts(np.frombuffer(hashes.as_py(), "<u8"), parts)
+                numbers = np.flatnonzero(np.diff(starts))
+                ends = pa.array(np.append(starts[numbers], starts[-1]), pa.int32())
                 yield pa.RecordBatch.from_arrays([
                     pa.array(numbers, pa.int32()), pa.array([chunk.as_py()] * len(numbers), pa.int64()),
-                    pa.array([x.astype("<i4").tobytes() for x in np.split(order, starts[1:])], pa.binary()),
-                    *(pa.ListArray.from_arrays(pa.array(ends), x.values.take(pa.array(order))) for x in (words, counts))],
-                    ["part", "chunk", "places", "words", "counts"])
+                    *(pa.ListArray.from_arrays(ends, x.values) for x in (words, counts))],
+                    ["part", "chunk", "words", "counts"])
 
     def add(rows: pa.Table) -> pa.Table:
         words = rows["words"].combine_chunks()
@@ -110,12 +122,12 @@ def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
         number = words.flatten().dictionary_encode().indices.to_numpy()
         totals = np.bincount(number, rows["counts"].combine_chunks().flatten().to_numpy()).astype("<i8")
         sums = [[n] + [0] * (len(ends)) for n in (totals.sum(), (totals > 0).sum(), (totals == 1).sum())]
-        return pa.table([rows["chunk"], rows["places"], pa.array([x.tobytes() for x in np.split(totals[number], ends)], pa.binary()),
-                         *(pa.array(x, pa.int64()) for x in sums)], ["chunk", "places", "totals", "tokens", "known", "once"])
+        return pa.table([rows["chunk"], rows["part"], pa.array([x.tobytes() for x in np.split(totals[number], ends)], pa.binary()),
+                         *(pa.array(x, pa.int64()) for x in sums)], ["chunk", "part", "totals", "tokens", "known", "once"])
 
     return (chunks.select("chunk", "hashes", "words", "counts")
-            .mapInArrow(deal, "part int, chunk long, places binary, words array<binary>, counts array<long>")
-            .groupBy("part").applyInArrow(add, "chunk long, places binary, totals binary, tokens long, known long, once long"))
+            .mapInArrow(deal, "part int, chunk long, words array<binary>, counts array<long>")
+            .groupBy("part").applyInArrow(add, "chunk long, part int, totals binary, tokens long, known long, once long"))
 
 
 def _training_buckets(batches):
@@ -165,20 +177,12 @@ def exchange_classes(chunks: DataFrame, classes: int, sweeps: int) -> tuple[np.n
     return assigned, sum_counts(texts, profile(None, assigned), classes * classes).reshape(classes, classes)
 
 
-def _own_classes(n: int, chosen: list[dict]) -> np.ndarray:
-    """The classes of a chunk's words from the parts in which they were chosen."""
-    own = np.empty(n, np.int64)
-    for x in chosen:
-        own[np.frombuffer(x["places"], "<i4")] = np.frombuffer(x["classes"], np.uint8)
-    return own
-
-
 def _training_places(batches, start: np.ndarray | None):
     """Each chunk with its word hashes, its words' present classes, and its training tokens with the token before each."""
     for batch in batches:
         for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
             hashes, ids = np.frombuffer(row["hashes"], "<u8"), unpack_numbers(row["ids"], row["sizes"]).astype(np.int64)
-            own = _own_classes(len(hashes), row["chosen"]) if start is None else start[hashes % BUCKETS]
+            own = join_parts(row["chosen"], "classes", "u1").astype(np.int64) if start is None else start[hashes % BUCKETS]
             tokens = ids[~np.repeat(row["held"], row["sizes"])]
             yield row["chunk"], hashes, own, tokens, np.concatenate([ids[-1:], tokens[:-1]])[: len(tokens)]  # texts end with END
 
@@ -196,16 +200,14 @@ def choose_classes(chunks: DataFrame, assigned: np.ndarray, steps: np.ndarray, s
         def run(batches):
             for chunk, hashes, own, tokens, previous in _training_places(batches, start):
                 keys, counts = np.unique(np.concatenate([tokens * width + own[previous], previous * width + classes + own[tokens]]), return_counts=True)
-                part, place = (hashes >> np.uint64(32)).astype(np.int64) % parts, keys // width
-                words, entries = np.argsort(part, kind="stable"), np.argsort(part[place], kind="stable")
+                place, columns = keys // width, (keys % width).astype(np.uint8)
                 sizes = np.bincount(place, minlength=len(hashes)).astype(np.uint8)
-                bounds = np.arange(parts + 1)
-                words = np.split(words, np.searchsorted(part[words], bounds[1:-1]))
-                entries = np.split(entries, np.searchsorted(part[place][entries], bounds[1:-1]))
-                rows = [(k, chunk, w.astype("<i4").tobytes(), hashes[w].tobytes(), sizes[w].tobytes(), (keys[e] % width).astype(np.uint8).tobytes(),
-                         counts[e].astype("<u4").tobytes()) for k, (w, e) in enumerate(zip(words, entries)) if len(w)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 5])],
-                                                 ["part", "chunk", "places", "hashes", "sizes", "columns", "counts"])
+                words = part_starts(hashes, parts)
+                entries = np.searchsorted(place, words)
+                rows = [(k, chunk, hashes[a:b].tobytes(), sizes[a:b].tobytes(), columns[c:d].tobytes(), counts[c:d].astype("<u4").tobytes())
+                        for k, (a, b, c, d) in enumerate(zip(words, words[1:], entries, entries[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 4])],
+                                                 ["part", "chunk", "hashes", "sizes", "columns", "counts"])
         return run
 
     def choose(steps: np.ndarray):
@@ -222,9 +224,9 @@ def choose_classes(chunks: DataFrame, assigned: np.ndarray, steps: np.ndarray, s
             before, after = found[:, :classes], found[:, classes:]
             fit = after @ onward.T + before @ onward - before.sum(1, keepdims=True) * members
             chosen = np.where(found.any(1), fit.argmax(1), classes).astype(np.uint8)[number]
-            ends = np.cumsum([len(r["places"]) // 4 for r in rows])
+            ends = np.cumsum([len(r["sizes"]) for r in rows])
             return pa.RecordBatch.from_pydict({
-                "chunk": pa.array([r["chunk"] for r in rows], pa.int64()), "places": pa.array([r["places"] for r in rows], pa.binary()),
+                "chunk": pa.array([r["chunk"] for r in rows], pa.int64()), "part": pa.array([r["part"] for r in rows], pa.int32()),
                 "classes": pa.array([x.tobytes() for x in np.split(chosen, ends[:-1])], pa.binary())})
 
         def run(batches):
@@ -242,9 +244,9 @@ def choose_classes(chunks: DataFrame, assigned: np.ndarray, steps: np.ndarray, s
 
     texts, start = slim, assigned
     for _ in range(sweeps):
-        votes = texts.mapInArrow(neighbours(start), "part int, chunk long, places binary, hashes binary, sizes binary, columns binary, counts binary")
-        chosen = (votes.repartition("part").sortWithinPartitions("part").mapInArrow(choose(steps), "chunk long, places binary, classes binary")
-                  .groupBy("chunk").agg(F.collect_list(F.struct("places", "classes")).alias("chosen")))
+        votes = texts.mapInArrow(neighbours(start), "part int, chunk long, hashes binary, sizes binary, columns binary, counts binary")
+        chosen = (votes.repartition("part").sortWithinPartitions("part").mapInArrow(choose(steps), "chunk long, part int, classes binary")
+                  .groupBy("chunk").agg(F.collect_list(F.struct("part", "classes")).alias("chosen")))
         own = write_table(chosen, scratch_path(spark, "word-classes"))
         texts, start = slim.join(own, "chunk"), None
         steps = sum_counts(texts, transitions, classes * classes).reshape(classes, classes)
@@ -275,11 +277,9 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
     def rate(batch):
         out = {c: [] for c in ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")}
         for doc_ids, sizes, held, ids, chosen, found in zip(*(batch[c].to_pylist() for c in ("doc_ids", "sizes", "held", "ids", "chosen", "found"))):
-            totals = np.empty(sum(len(x["places"]) for x in found) // 4, np.int64)
-            for x in found:
-                totals[np.frombuffer(x["places"], "<i4")] = np.frombuffer(x["totals"], "<i8")
+            totals = join_parts(found, "totals", "<i8")
             ids = unpack_numbers(ids, sizes)
-            group = _own_classes(len(totals), chosen)[ids]
+            group = join_parts(chosen, "classes", "u1").astype(np.int64)[ids]
             count = totals[ids]
             before = np.concatenate([group[-1:], group[:-1]])  # texts end with END
             chance = (1 - unseen) * count * (moves[before, group] + (1 - weight) / max(tokens, 1))
@@ -292,7 +292,7 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2, classes: int = 32,
             out["score"] += np.add.reduceat(np.log10(np.where(count > 0, chance, unseen)), starts).tolist()
         return out
 
-    found = totals.groupBy("chunk").agg(F.collect_list(F.struct("places", "totals")).alias("found"))
+    found = totals.groupBy("chunk").agg(F.collect_list(F.struct("part", "totals")).alias("found"))
     scored = map_batches(chunks.select("chunk", "doc_ids", "sizes", "held", "ids").join(found, "chunk").join(own, "chunk"), rate,
                          "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double", rows=1)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
