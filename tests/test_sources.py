@@ -101,3 +101,14 @@ def test_stopwords_read_as_stored(spark, scratch):
         fh.write("The\n a \ndon't\n\nthe\n")
     words = [r.word for r in IO.read_stopwords(spark, f"{scratch}/stop.txt").collect()]
     assert words == ["The", " a ", "don't", "", "the"]
+
+
+def test_snapshot_csv_files_have_limited_size(spark, scratch):
+    """One country's rows fill several headed files, which are read back as one table."""
+    text = F.concat(F.lit('a "quoted",\nline '), F.col("id").cast("string"))
+    columns = [(text if f.name == "title" else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.RAW_CSV.fields]
+    rows = spark.range(0, 250, 1, 1).select(*reversed(columns))
+    IO.write_snapshot_csv(rows, f"{scratch}/snapshots_FR.csv", most_rows=100)
+    assert len([n for n in os.listdir(f"{scratch}/snapshots_FR.csv") if n.endswith(".csv")]) == 3
+    back = IO.read_country_csvs(spark, [f"{scratch}/snapshots_FR.csv"])
+    assert sorted(r.title for r in back.where("country = 'FR'").collect()) == sorted(f'a "quoted",\nline {i}' for i in range(250))
