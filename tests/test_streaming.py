@@ -9,8 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
+from trendspark import schemas
 from trendspark.plans import streams, topic, videos
 from trendspark.sources import tables
+from trendspark.streaming import jobs
 
 
 def split_table(spark, data_dir, name, order, pieces):
@@ -101,3 +103,18 @@ def test_incremental_clean_equals_full_clean(spark, data_root, scratch):
     assert spark_rows(upserted) == full
     again = streams.upsert_clean_videos(spark, data_dir, out_dir=f"{scratch}/u", runs=1)
     assert spark_rows(again) == full
+
+
+def test_dedup_keeps_smallest_offset_whatever_the_order(spark, scratch):
+    rows = [(f"k{i}", None if i % 50 == 7 else f"value {i % 50}", "t", i % 2, 1000 - i, None) for i in range(400)]
+    records = spark.createDataFrame(rows, schemas.TOPIC_RECORD)
+    records.repartition(5).write.parquet(f"{scratch}/topic_records.parquet")
+    got = {(r.partition, r.value): (r.offset, r.key) for r in streams.stream_dedup_records(spark, scratch, out_dir=f"{scratch}/d").collect()}
+    want = {(r[3], r[1]): (r[4], r[0]) for r in rows}  # offsets fall, so the last copy is the first record
+    assert got == want
+
+
+def test_dedup_calls_no_python_per_value(spark, scratch):
+    spark.createDataFrame([], schemas.TOPIC_RECORD).write.parquet(f"{scratch}/topic_records.parquet")
+    plan = jobs.dedup_stream(streams.topic_stream(spark, scratch))._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "WithState" not in plan

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendspark.functions import text as TX
 from trendspark.operators import bursts as B
@@ -71,26 +70,37 @@ def sessions_stream(events: DataFrame, pause: str = "6 hours") -> DataFrame:
                     (F.col("visit.end") - F.expr(f"INTERVAL '{gap}'")).alias("session_end"), "events", "purchases", "event_types"))
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.sort_values("offset", kind="stable").head(1)
-    state.update((int(first["offset"].iloc[0]),))
-    yield first[["key", "value", "partition", "offset", "timestamp"]]
+def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a task's records, that with the smallest offset for each (partition, digest)."""
+    kept, new = None, []
+
+    def merge() -> pa.Table:
+        table = pa.Table.from_batches(new)
+        table = (pa.concat_tables([kept, table]) if kept is not None else table).sort_by("offset")
+        keys = table.select(["partition", "_digest"]).append_column("row", pa.array(range(len(table)), pa.int64()))
+        return table.take(keys.group_by(["partition", "_digest"]).aggregate([("row", "min")])["row_min"])
+
+    for batch in batches:
+        new.append(batch)
+        if sum(map(len, new)) > max(1 << 16, len(kept or ())):
+            kept, new = merge(), []
+    if new:
+        kept = merge()
+    if kept is not None:
+        yield from kept.to_batches(max_chunksize=10_000)
 
 
 def dedup_stream(records: DataFrame) -> DataFrame:
     """Forward only the first record of each (partition, value), remembered in state.
 
-    Groups are keyed by a SHA-256 of the value, so the state store holds
+    Copies within a micro-batch are reduced to the first one; Spark's own deduplication then drops
+    those seen in earlier ones.  Its keys hold a SHA-256 of the value, so the state store holds
     short keys however long the values are.
     """
-    keyed = records.select("key", "value", "partition", "offset", "timestamp",
-                           F.sha2(F.col("value"), 256).alias("_digest"))
-    return keyed.groupBy("partition", "_digest").applyInPandasWithState(
-        _first_copy, "key string, value string, partition int, offset long, timestamp timestamp",
-        "first_offset long", "append", GroupStateTimeout.NoTimeout)
+    digest = F.coalesce(F.unhex(F.sha2(F.col("value"), 256)), F.lit(b""))
+    keyed = records.select("key", "value", "partition", "offset", "timestamp", digest.alias("_digest"))
+    firsts = keyed.repartition("partition", "_digest").mapInArrow(first_copies, keyed.schema)
+    return firsts.dropDuplicates(["partition", "_digest"]).drop("_digest")
 
 
 def bursts_stream(records: DataFrame, keywords: Iterable[str] = R.WATCHED_KEYWORDS,
