@@ -313,6 +313,19 @@ def test_mixing_gives_sources_equal_shares(spark, scratch):
     assert sum(totals.values()) == pytest.approx(sum(r.n_tokens for r in rates), rel=1e-2)
 
 
+def test_mixing_reads_texts_of_named_sources(spark):
+    """All documents name a source, but the last one reads like another: it counts for both."""
+    words = {"forum": "hello thanks reply", "wiki": "born in history"}
+    rows = [(i, f"{words[s]} {i % 7} " * 20, s) for i, s in enumerate(["forum"] * 60 + ["wiki"] * 20)]
+    docs = spark.createDataFrame([*rows, (80, rows[70][1], "forum"), (81, None, "wiki")], "doc_id long, text string, source string")
+    rated, _, domains = mixing.mix(docs, docs.withColumn("domain", F.col("source")), 1.0, 0.0, "source")
+    got = {r.doc_id: r for r in rated.collect()}
+    assert domains.names == ["forum", "wiki"] and len(got) == 82
+    assert got[80].chances[0] < 0.9 < got[0].chances[0] and all(sum(r.chances) == pytest.approx(1) for r in got.values())
+    totals = [sum(r.chances[k] * r.n_tokens * r.rate for r in got.values()) for k in range(2)]
+    assert totals[0] == pytest.approx(totals[1], rel=5e-3)
+
+
 def test_cotraining(spark, docs, nothing):
     rows = [(i, prose(i, 60) if i % 3 else prose(i, 60).replace(" ", "*** "), "en", "web") for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")

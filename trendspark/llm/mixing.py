@@ -1,8 +1,8 @@
 """Mixing a corpus to target domain weights, in Spark functions only.
 
-A document's domain can be read from a column.  Where that is missing, a classifier trained
-on a labelled table gives the document its chances of belonging to every domain, so it
-may count for several.  Each document gets a
+A classifier trained on a labelled table gives each document its chances of belonging to every
+domain, so a document may count for several.  A column can name the domain as well; a
+document then counts for that domain by the share ``NAMED``, and for all by its chances with the rest.  Each document gets a
 rate, the number of times to show it.  Rates are fitted by projected gradient descent on
 the squared distance between the domains' expected token totals and their
 targets.  The distance is measured in the domains' covariance over the documents whose
@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,63 +30,67 @@ from trendspark.llm.features import pack, words
 from trendspark.plans.common import write_table
 from trendspark.session import scratch_path
 
+NAMED = 0.8  # share by which a document counts for the domain that its column names
 
-def train_domains(labelled: DataFrame) -> tuple[PipelineModel | None, list[str]]:
-    """Fit the classifier on rows of ``text`` and ``domain``; also the domains, most frequent first."""
+
+def train_domains(labelled: DataFrame, balanced: bool = False) -> tuple[PipelineModel | None, list[str]]:
+    """Fit the classifier on rows of ``text`` and ``domain``; also the domains, most frequent first.
+
+    ``balanced`` gives all domains the same weight, so that texts which tell nothing count for all alike.
+    """
     rows = write_table(labelled.where("domain is not null").select(words(F.col("text")).alias("words"), "domain"),
                        scratch_path(labelled.sparkSession, "domain-words"))
-    domains = [r["domain"] for r in rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").collect()]
+    counts = rows.groupBy("domain").count()
+    domains = [r["domain"] for r in counts.orderBy(F.desc("count"), "domain").collect()]
     if len(domains) < 2:
         return None, domains
+    rows = rows.join(counts, "domain").withColumn("weight", 1 / F.col("count") if balanced else F.lit(1.0))
     return Pipeline(stages=[
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="frequencyDesc"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=4096, binary=True),
-        LogisticRegression(maxIter=10, regParam=0.01, family="multinomial")]).fit(rows), domains
+        CountVectorizer(inputCol="words", outputCol="seen", vocabSize=4096, binary=True),
+        Normalizer(inputCol="seen", outputCol="features"),  # long texts are no surer than short ones
+        LogisticRegression(maxIter=10, regParam=0.01, family="multinomial", standardization=False, weightCol="weight")]).fit(rows), domains
 
 
 class Domains(NamedTuple):
-    """How to tell a document's domain: the column that names it, if any, and the classifier for the other documents."""
+    """How to tell a document's domains: the classifier with its labels, and the column that names one, if any."""
 
     names: list[str]
     column: str | None
     model: PipelineModel | None
     labels: list[str]
-    complete: bool
 
 
 def find_domains(docs: DataFrame, labelled: DataFrame, column: str | None) -> Domains:
-    """The domains, most frequent first; the classifier is trained only if some document needs it."""
+    """The domains, most frequent first, and the classifier that judges every document."""
+    model, labels = train_domains(labelled, balanced=column is not None)
     if column is None:
-        model, labels = train_domains(labelled)
-        return Domains(labels, None, model, labels, False)
-    found = [r[0] for r in docs.groupBy(column).count().orderBy(F.desc("count"), column).collect()]
-    names = [x for x in found if x is not None]
-    model, labels = train_domains(labelled) if len(names) < len(found) else (None, [])
-    return Domains(names, column, model, labels, len(names) == len(found))
+        return Domains(labels, None, model, labels)
+    found = docs.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count"), column)
+    return Domains([r[0] for r in found.collect()], column, model, labels)
 
 
 def domain_chances(docs: DataFrame, domains: Domains) -> DataFrame:
     """``doc``, its number of words ``n_tokens`` and its ``chances`` by domain."""
     rows = pack(docs).withColumn("words", words(F.col("doc.text")))
     count = F.size("words").cast("long").alias("n_tokens")
-    named = None
-    if domains.column is not None:
-        name = F.col("doc")[domains.column]
-        chances = F.array(*((name == x).cast("double") for x in domains.names)).cast("array<double>")
-        named = rows.where(name.isNotNull()).select("doc", count, chances.alias("chances"))
-        if domains.complete:
-            return named
-        rows = rows.where(name.isNull())
     if domains.model is None:
-        chances = F.array(F.lit(1.0)) if named is None else F.array_repeat(F.lit(0.0), len(domains.names))
+        chances = F.array(F.lit(1.0))
     else:
         for stage in domains.model.stages[1:]:
             rows = stage.transform(rows)
         chances = vector_to_array("probability")
-        if named is not None:
-            chances = F.array(*(chances[domains.labels.index(x)] if x in domains.labels else F.lit(0.0) for x in domains.names))
-    rest = rows.select("doc", count, chances.alias("chances"))
-    return rest if named is None else named.union(rest)
+    rows = rows.select("doc", count, chances.alias("chances"))
+    if domains.column is None:
+        return rows
+    name = F.col("doc")[domains.column]
+    named = F.when(name.isNull(), 0.0).otherwise(1.0 if domains.model is None else NAMED)
+
+    def chance(domain: str) -> Column:
+        read = F.col("chances")[domains.labels.index(domain)] if domains.model and domain in domains.labels else F.lit(0.0)
+        return F.when(name == domain, named).otherwise(0.0) + (1 - named) * read
+
+    return rows.select("doc", "n_tokens", F.array(*map(chance, domains.names)).cast("array<double>").alias("chances"))
 
 
 def rate(steps: list[np.ndarray], least: float) -> Column:
@@ -151,7 +155,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: list[float] | float | Non
         column: str | None = None) -> tuple[DataFrame, list[np.ndarray], Domains]:
     """Per document its words, domain chances, ``rate`` and ``copies``; also the steps and the domains.
 
-    ``column`` names the domain of every document where it is known.
+    ``column`` names a domain of every document where it is known.
     """
     domains = find_domains(docs, labelled, column)
     slim = docs.select("doc_id", "text", *([column] if column else []))
