@@ -27,8 +27,8 @@ UNEVEN = (r"[ \t-\r]( |$)|^ |[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{20
 PIECE = re.compile(r"[ \t-\r]*(?:[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[\0-@\[-`{-\x7f]|$)|[^ \t-\r]+)|[ \t-\r]+")
 #: A Latin word after a space.
 WORD = re.compile(r" [A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
-REMEMBERED = 500_000
-BATCH = 4000  # texts encoded at a time
+REMEMBERED = 150_000  # pieces; as many older ones are kept beside them
+BATCH = 1000  # texts encoded at a time
 _ENCODERS: dict[str, "Encoder"] = {}
 
 
