@@ -6,8 +6,8 @@ document then counts for that domain by the share ``NAMED``, and for all by its
 rate, the number of times to show it.  Rates are fitted by projected gradient descent on
 the squared distance between the domains' expected token totals and their
 targets.  The distance is measured in the domains' covariance over the documents whose
-rate is free to fall, so a few steps suffice.  A step is one aggregation that sends back
-one number per domain and per pair of domains.
+rate is free to fall, so a few steps suffice.  A step takes two aggregations, which send back
+one number per domain and one per pair of domains.
 
 Defined cases: a missing text has no tokens; documents without a domain label are classified like
 all others; without labelled documents every rate is 1; repeated rows get rates of their own; a
@@ -40,11 +40,12 @@ def train_domains(labelled: DataFrame, balanced: bool = False) -> tuple[Pipeline
     """
     rows = write_table(labelled.where("domain is not null").select(words(F.col("text")).alias("words"), "domain"),
                        scratch_path(labelled.sparkSession, "domain-words"))
-    counts = rows.groupBy("domain").count()
-    domains = [r["domain"] for r in counts.orderBy(F.desc("count"), "domain").collect()]
+    counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").collect()}
+    domains = list(counts)
     if len(domains) < 2:
         return None, domains
-    rows = rows.join(counts, "domain").withColumn("weight", 1 / F.col("count") if balanced else F.lit(1.0))
+    weights = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, 1 / n if balanced else 1.0)))
+    rows = rows.withColumn("weight", weights[F.col("domain")])
     return Pipeline(stages=[
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="frequencyDesc"),
         CountVectorizer(inputCol="words", outputCol="seen", vocabSize=4096, binary=True),
@@ -122,27 +123,30 @@ def fit_rates(chances: DataFrame, weights: list[float] | float | None, power: fl
     p = [F.col("chances")[i] for i in range(k)]
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
 
-    def measure(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The domains' expected totals, and their covariance over documents above the least rate."""
-        free = F.lit(True) if not steps else F.col("rate") > least
-        sums = (chances.select("n_tokens", "chances", rate(steps, least).alias("rate"))
-                .agg(*(F.sum(p[i] * F.col("n_tokens") * F.col("rate")) for i in range(k)),
-                     *(F.sum(F.when(free, p[i] * p[j] * F.col("n_tokens")).otherwise(0.0)) for i, j in pairs)).first())
+    def measure(steps: list[np.ndarray]) -> np.ndarray:
+        """The domains' expected totals."""
+        rated = chances.select("n_tokens", "chances", rate(steps, least).alias("rate"))
+        return np.array(rated.agg(*(F.sum(p[i] * F.col("n_tokens") * F.col("rate")) for i in range(k))).first(), float)
+
+    def covariance(steps: list[np.ndarray]) -> np.ndarray:
+        """The domains' covariance over documents above the least rate."""
+        free = F.lit(True) if not steps else rate(steps, least) > least
+        sums = chances.where(free).agg(*(F.sum(p[i] * p[j] * F.col("n_tokens")) for i, j in pairs)).first()
         spread = np.zeros((k, k))
-        for (i, j), value in zip(pairs, sums[k:]):
-            spread[i, j] = spread[j, i] = value
-        return np.array(sums[:k], float), spread
+        for (i, j), value in zip(pairs, sums):
+            spread[i, j] = spread[j, i] = value or 0.0
+        return spread
 
     steps: list[np.ndarray] = []
-    totals, spread = measure(steps)
+    totals = measure(steps)
     if weights is None:
         targets = tempered(totals, power)
     else:
         shares = np.broadcast_to(np.asarray(weights, float), k) * (totals > 0)
         targets = shares / max(shares.sum(), 1e-9) * totals.sum()
     while np.abs(totals - targets).max() > close * targets.sum() and len(steps) < most_steps:
-        steps.append(np.linalg.pinv(spread, rcond=1e-9) @ (totals - targets))
-        totals, spread = measure(steps)
+        steps.append(np.linalg.pinv(covariance(steps), rcond=1e-9) @ (totals - targets))
+        totals = measure(steps)
     return steps
 
 
