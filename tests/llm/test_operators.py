@@ -290,6 +290,15 @@ def test_token_counts(docs, nothing):
     assert token_counts.count_tokens(nothing, path).count() == 0
 
 
+def test_join_removes_shuffle_files_after_each_step(spark, docs, monkeypatch):
+    setting, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    write = ngram_join.write_table
+    monkeypatch.setattr(ngram_join, "write_table", lambda *a: seen.append(spark.conf.get(setting, None)) or write(*a))
+    before = spark.conf.get(setting, None)
+    assert ngram_join.link_documents(docs).count() == 13
+    assert set(seen) == {"true"} and spark.conf.get(setting, None) == before
+
+
 def test_mixing_meets_targets(spark, nothing):
     words = {"de": "der und nicht", "en": "the and not", "fr": "les pas dans"}
     rows = [(i, f"{words[d]} {i % 7} " * 20, d) for i, d in enumerate(["en"] * 60 + ["de"] * 20 + ["fr"] * 10)]

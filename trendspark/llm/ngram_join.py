@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.llm.shuffles import shuffles_end_with_their_query
 from trendspark.llm.words import WordHashes, map_batches, sum_counts, text_bytes, window_keys
 from trendspark.operators.graph import components
 from trendspark.plans.common import write_table
@@ -142,6 +143,11 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ``width`` is the number of words in an n-gram, ``percent`` the least
     Jaccard similarity of linked documents.
     """
+    with shuffles_end_with_their_query(docs.sparkSession):
+        return _link(docs, width, percent)
+
+
+def _link(docs: DataFrame, width: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     texts = text_bytes(docs, F.col("doc_id").cast("long").alias("doc_id"))
     heads = write_table(_heads(texts, width, percent, frequency_levels(texts, width)), scratch_path(spark, "heads"))
