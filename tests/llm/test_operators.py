@@ -9,6 +9,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -279,6 +280,28 @@ def test_words_forgotten_by_a_worker_are_encoded_again(monkeypatch):
         assert ours(pa.array(texts[at : at + 4])).to_pylist() == [ours.tokenizer.encode(t).ids for t in texts[at : at + 4]]
 
 
+def test_words_are_not_remembered_as_python_objects():
+    with open(default_vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        ours = Encoder(file.read())
+    words = ["".join(w) for w in product("abcdefghij", repeat=3)]
+    texts = [" ".join(words), ", ".join(words), ". ".join(reversed(words))]
+    assert ours(pa.array(texts)).to_pylist() == [ours.tokenizer.encode(t).ids for t in texts]
+    assert len(ours.known) + len(ours.older) < 10
+
+
+def test_token_ids_are_not_shuffled_when_read(spark, docs, scratch, capsys):
+    """Only the numbers of ids per file move between machines, however large the files are."""
+    token_files.write_token_files(docs, f"{scratch}/large", default_vocabulary("byte_bpe_50k.json"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        token_files.read_token_files(spark, f"{scratch}/large").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_token_counts(docs, nothing):
     path = default_vocabulary("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)

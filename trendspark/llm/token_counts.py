@@ -2,7 +2,7 @@
 
 Counts are looked up in two tiers where the texts are read.  The first is a small table of
 the corpus' most frequent words with their numbers of tokens, sent to all workers.  Words that it
-does not hold are encoded once by each worker, which remembers the pieces it met lately.  The table is made from
+does not hold are encoded once by each worker, which remembers the words it met lately.  The table is made from
 all texts: every task sums up its most frequent words in one row of bounded size, and only these rows meet.
 
 Defined cases: a missing or empty text has no tokens; repeated rows are counted each; further columns
@@ -69,7 +69,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, limit: int = 2048, table
     ship_package(spark)
     vocabulary = share_vocabulary(spark, vocabulary_file)
     names = frequent_words(docs, vocabulary, table_words)
-    lengths = Encoder(vocabulary.value).words(names)[1]
+    lengths = Encoder(vocabulary.value).lengths(pa.array(names, pa.large_string()))
     table = spark.sparkContext.broadcast((" ".join(["", *names]), np.append(0, lengths).astype("<u4").tobytes()))
 
     def count(batch):
@@ -79,7 +79,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, limit: int = 2048, table
         places = pc.index_in(found.dictionary, value_set=pa.array(words, pa.large_string()))
         missing = places.is_null().to_numpy(zero_copy_only=False)
         sizes = numbers[places.fill_null(0).to_numpy()].astype(np.int64)
-        sizes[missing] = encode.words(found.dictionary.filter(places.is_null()).to_pylist())[1]
+        sizes[missing] = encode.lengths(found.dictionary.filter(places.is_null()))
         sizes = sizes[found.indices.to_numpy()]
         sizes[starts[:-1]] = [len(encode.text(t)) // 4 for t in first]
         tokens = np.add.reduceat(sizes, starts[:-1]) if len(first) else sizes

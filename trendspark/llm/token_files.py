@@ -51,7 +51,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return files.join(bases, "part")
+    return files.join(F.broadcast(bases), "part")  # a row per file; the ids stay where they are read
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
