@@ -112,3 +112,29 @@ def test_snapshot_csv_files_have_limited_size(spark, scratch):
     assert len([n for n in os.listdir(f"{scratch}/snapshots_FR.csv") if n.endswith(".csv")]) == 3
     back = IO.read_country_csvs(spark, [f"{scratch}/snapshots_FR.csv"])
     assert sorted(r.title for r in back.where("country = 'FR'").collect()) == sorted(f'a "quoted",\nline {i}' for i in range(250))
+
+
+def test_large_csv_file_is_read_in_parallel(spark, scratch):
+    """Records whose quoted fields span lines stay whole where the file is split."""
+    text = F.concat(F.lit('a "quoted",\r\n\nline '), F.repeat(F.lit('"\n,'), F.col("id").cast("int") % 40), F.col("id").cast("string"))
+    values = {"title": text, "description": F.when(F.col("id") % 3 == 0, "").when(F.col("id") % 3 == 1, " é\t"),
+              "publishedAt": F.timestamp_seconds("id"), "likes": F.col("id")}
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.RAW_CSV.fields]
+    path = f"{scratch}/snapshots_FR.csv"
+    IO.write_snapshot_csv(spark.range(0, 3000, 1, 1).select(*reversed(columns)), path)
+    expected = sorted(IO.read_country_csvs(spark, [path]).collect(), key=lambda r: r.likes)
+    options = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        split = IO.read_country_csvs(spark, [path], whole_file_bytes=1000)
+        assert sorted(split.collect(), key=lambda r: r.likes) == expected
+        assert len(expected) == 3000 and split.where("country = 'FR' and title like '%line%'").count() == 3000
+        files = [n for n in os.listdir(path) if n.endswith(".csv")]
+        assert len(files) == 1 and spark.read.text(path).rdd.getNumPartitions() > 100
+        with pytest.raises(Exception, match="header"):
+            IO.read_split_csv(spark, path, schemas.RAW_CSV).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
